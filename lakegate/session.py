@@ -33,7 +33,11 @@ def build_session(master: str | None = None, app_name: str = "lakegate", conf: d
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
+
+    When the session names none, a folder under its warehouse directory is set as the
+    checkpoint directory, never a machine-local temporary folder.
+    """
     root = None
     try:
         root = spark.sparkContext.getCheckpointDir()
@@ -42,9 +46,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        # Unset: name one under the session's warehouse, which a cluster keeps on shared storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_lakegate_checkpoints"
+        try:
+            spark.sparkContext.setCheckpointDir(root)
+            root = spark.sparkContext.getCheckpointDir() or root
+        except Exception:  # Spark Connect sessions expose no SparkContext
+            pass
     return root.rstrip("/")
 
 
