@@ -437,8 +437,10 @@ def fetch_objects(requests: DataFrame, objects: DataFrame, suffix: str = " works
 
 def store_scan(spark, root: str, bucket: str) -> DataFrame:
     """Objects under ``root`` as ``bucket, object_key, content`` (keys relative to ``root``)."""
-    prefix = root.rstrip("/") + "/"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    path = F.regexp_replace(F.col("path"), r"^file:", "")
-    start = F.instr(path, prefix) + F.lit(len(prefix))
-    return files.select(F.lit(bucket).alias("bucket"), F.substring(path, start, F.lit(1 << 30)).alias("object_key"), "content")
+    local = root.startswith("file:") or "://" not in root
+    base = root[len("file:"):] if root.startswith("file:") else root
+    prefix = base.rstrip("/") + "/"
+    path = F.regexp_replace(F.col("path"), r"^file:", "") if local else F.col("path")
+    key = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30))
+    return files.select(F.lit(bucket).alias("bucket"), key.alias("object_key"), "content")

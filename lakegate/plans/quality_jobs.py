@@ -236,22 +236,15 @@ def recommend_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.rules_frame(spark, Q.recommend_rules(df))
 
 
-def ruleset_recheck(
-    early: DataFrame,
-    later: DataFrame,
+def recommend_and_store(
+    df: DataFrame,
     ruleset_path: str,
-    results_path: str,
     ruleset_name: str = "customer-data-quality-ruleset",
-    run_id: str | None = None,
-) -> DataFrame:
-    """Recommend rules from ``early`` rows, store the ruleset, evaluate it on ``later`` rows.
-
-    Returns ``rule, outcome, metric`` per proposed rule and publishes the outcomes.
-    """
-    spark = early.sparkSession
-    rules = Q.recommend_rules(early)
+) -> list[Q.Rule]:
+    """Recommend rules from ``df`` and store them as ``column_name, rule`` under the ruleset name."""
+    rules = Q.recommend_rules(df)
     (
-        Q.rules_frame(spark, rules)
+        Q.rules_frame(df.sparkSession, rules)
         .withColumn("ruleset", F.lit(ruleset_name))
         .coalesce(1)
         .write.mode("overwrite")
@@ -259,8 +252,19 @@ def ruleset_recheck(
         .partitionBy("ruleset")
         .parquet(ruleset_path)
     )
-    outcomes = Q.rule_outcomes(later, rules)
-    rows = outcomes.collect()  # one row per rule
+    return rules
+
+
+def recheck_ruleset(
+    df: DataFrame,
+    rules: Sequence[Q.Rule],
+    results_path: str,
+    ruleset_name: str = "customer-data-quality-ruleset",
+    run_id: str | None = None,
+) -> DataFrame:
+    """Evaluate a stored ruleset on later rows; publish and return ``rule, outcome, metric``."""
+    spark = df.sparkSession
+    rows = Q.rule_outcomes(df, rules).collect()  # one row per rule
     result = spark.createDataFrame(rows, Q.OUTCOME_SCHEMA)
     Q.publish_results(result, results_path, ruleset_name, run_id or uuid.uuid4().hex)
     return result.select("rule", "outcome", "metric")

@@ -58,6 +58,7 @@ def json_records_sink(
     order_by: Sequence[str] = (),
     as_array: bool = True,
     mode: str = "overwrite",
+    columns: Sequence[str] | None = None,
 ) -> None:
     """Write rows as JSON, keeping null fields.
 
@@ -66,9 +67,9 @@ def json_records_sink(
     Otherwise rows are written as JSON lines in parallel.
     """
     if not as_array:
-        df.write.mode(mode).option("ignoreNullFields", False).json(path)
+        df.select(*(columns or df.columns)).write.mode(mode).option("ignoreNullFields", False).json(path)
         return
-    fields = df.columns
+    fields = list(columns) if columns is not None else df.columns
     key_cols = [F.col(c) for c in order_by]
     record = F.struct(*[F.col(c) for c in fields])
     rows = df.select(F.struct(*key_cols, F.monotonically_increasing_id()).alias("__k"), record.alias("__r"))

@@ -49,8 +49,10 @@ def crawl_table(
     name = f"{db}.{safe_identifier(table)}"
     opts = {"header": "true", "escape": '"', "multiLine": "true"} if fmt == "csv" else {}
     opts.update(options or {})
-    probe = spark.read.format(fmt).options(**opts).load(path)
-    partition_cols = _partition_columns(spark, path, fmt, opts)
+    # Schema probes read only the first line (single-line mode); the table keeps ``opts``.
+    probe_opts = {**opts, "multiLine": "false"} if fmt == "csv" else opts
+    probe = spark.read.format(fmt).options(**probe_opts).load(path)
+    partition_cols = _partition_columns(spark, path, fmt, probe_opts, probe.columns)
     fields = []
     for field in probe.schema.fields:
         dtype = T.StringType() if (fmt == "csv" or field.name in partition_cols) else field.dataType
@@ -70,12 +72,11 @@ def crawl_table(
     return name
 
 
-def _partition_columns(spark: SparkSession, path: str, fmt: str, opts: dict[str, str]) -> list[str]:
+def _partition_columns(spark: SparkSession, path: str, fmt: str, opts: dict[str, str], columns: list[str]) -> list[str]:
     """Names of partition columns Spark discovers from ``key=value`` folders under ``path``."""
-    with_partitions = spark.read.format(fmt).options(**opts).load(path)
     files_only = spark.read.format(fmt).options(**opts).option("recursiveFileLookup", True).load(path)
     data_cols = set(files_only.columns)
-    return [c for c in with_partitions.columns if c not in data_cols]
+    return [c for c in columns if c not in data_cols]
 
 
 def catalog_snapshot(spark: SparkSession, database: str) -> DataFrame:
