@@ -39,17 +39,23 @@ def _get(v: Column, field: str, as_type: str = "string") -> Column:
     return F.try_variant_get(v, F.lit(f"$.{field}"), as_type)
 
 
-def access_log_table(logs: DataFrame, group_prefix: str = GATEWAY_PREFIX, dedupe: bool = True) -> DataFrame:
+def access_log_table(
+    logs: DataFrame,
+    group_prefix: str = GATEWAY_PREFIX,
+    dedupe: bool = True,
+    keep: Sequence[str] = (),
+) -> DataFrame:
     """One typed row per gateway request log line.
 
     Keeps groups starting with ``group_prefix`` whose message is a JSON object. ``status`` is
     read whether written as text or number; ``response_length`` treats ``-`` and other
     non-numbers as null; ``ip`` falls back to ``sourceIp``; a JSON-null ``apiKey`` is null.
-    With ``dedupe``, redelivered copies (same ``log_id``) collapse to one row.
+    With ``dedupe``, redelivered copies (same ``log_id``) collapse to one row. ``keep`` names
+    raw columns to carry along (for example ``ingested_at``).
     """
     v = parse_json_object(F.col("message"))
     parsed = logs.where(F.col("log_group").startswith(group_prefix)).select(
-        "log_id", "log_group", v.alias("v")
+        "log_id", "log_group", *keep, v.alias("v")
     ).where(F.col("v").isNotNull())
     v = F.col("v")
     out = parsed.select(
@@ -64,6 +70,7 @@ def access_log_table(logs: DataFrame, group_prefix: str = GATEWAY_PREFIX, dedupe
         _get(v, "responseLength", "bigint").alias("response_length"),
         _get(v, "responseLatency", "bigint").alias("latency_ms"),
         _get(v, "apiKey").alias("api_key"),
+        *keep,
     )
     return out.dropDuplicates(["log_id"]) if dedupe else out
 
