@@ -23,6 +23,7 @@ def any_tables(request):
         (EJ.crawl_change_summary, EJ.CRAWL_CHANGE_SUMMARY_SQL),
         (EJ.admit_messages, EJ.ADMIT_MESSAGES_SQL),
         (EJ.queue_delivery_stats, EJ.QUEUE_DELIVERY_STATS_SQL),
+        (EJ.topic_retention, EJ.TOPIC_RETENTION_SQL),
     ],
 )
 def test_matches_reference_sql(spark, any_tables, job, sql):
