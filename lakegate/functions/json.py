@@ -59,3 +59,13 @@ def json_number(v: Column, path: str, as_type: str = "double") -> Column:
     node = json_variant(v, path)
     kind = _kind_of_schema(F.schema_of_variant(node))
     return F.when(kind.isin("integer", "number"), F.try_variant_get(node, F.lit("$"), as_type))
+
+
+def bind(value: Column, body) -> Column:
+    """Evaluate ``body(v)`` with ``v`` bound to ``value``, computing ``value`` once per row.
+
+    Optimizer rewrites such as pushing a filter below a projection substitute an aliased
+    expression into every place it is used; for a parsed VARIANT that means re-parsing the
+    text once per use. Binding through a one-element ``transform`` keeps a single parse.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakegate.functions.json import json_kind, json_string, parse_json_object
+from lakegate.functions.json import bind, json_kind, json_string, parse_json_object
 from lakegate.functions.text import decode_object_key
 
 # ---------------------------------------------------------------------------------------------
@@ -209,19 +209,26 @@ def json_pattern(v: Column, pattern: Mapping[str, Any], path: str = "$") -> Colu
     return cond
 
 
+DETAIL_VARIANT = "detail_v"
+
+
+def with_detail_variant(df: DataFrame, detail: str = "detail") -> DataFrame:
+    """Add ``detail_v``: the ``detail`` text parsed once as a VARIANT object (null otherwise)."""
+    return df if DETAIL_VARIANT in df.columns else df.withColumn(DETAIL_VARIANT, parse_json_object(F.col(detail)))
+
+
 def bus_event_pattern(
     pattern: Mapping[str, Any],
     columns: Mapping[str, str] | None = None,
-    detail: str = "detail",
 ) -> Column:
     """Predicate for a bus-event pattern over a table with one column per envelope field and
-    the ``detail`` object as JSON text. ``columns`` maps pattern names to column names
-    (``detail-type`` to ``detail_type`` by default)."""
+    the parsed detail in ``detail_v`` (see :func:`with_detail_variant`). ``columns`` maps
+    pattern names to column names (``detail-type`` to ``detail_type`` by default)."""
     columns = {"detail-type": "detail_type", **(columns or {})}
     cond = F.lit(True)
     for key, expected in pattern.items():
         if key == "detail":
-            cond = cond & F.coalesce(json_pattern(parse_json_object(F.col(detail)), expected), F.lit(False))
+            cond = cond & F.coalesce(bind(F.col(DETAIL_VARIANT), lambda v, e=expected: json_pattern(v, e)), F.lit(False))
             continue
         col = F.col(columns.get(key, key))
         kind = F.when(col.isNull(), F.lit("missing")).otherwise(F.lit("string"))
@@ -230,8 +237,8 @@ def bus_event_pattern(
 
 
 def match_events(df: DataFrame, pattern: Mapping[str, Any], columns: Mapping[str, str] | None = None) -> DataFrame:
-    """Events matching ``pattern`` (see :func:`bus_event_pattern`)."""
-    return df.where(bus_event_pattern(pattern, columns))
+    """Events matching ``pattern`` (see :func:`bus_event_pattern`), with ``detail_v`` added."""
+    return with_detail_variant(df).where(bus_event_pattern(pattern, columns))
 
 
 @dataclass(frozen=True)
@@ -252,6 +259,7 @@ class EventRule:
 def dispatch_events(df: DataFrame, rules: Sequence[EventRule], columns: Mapping[str, str] | None = None) -> DataFrame:
     """One row per event, matching rule and target, with ``rule``, ``target`` and ``input``
     (the target's constant input as a string map, or the event's detail text under ``detail``)."""
+    df = with_detail_variant(df)
     entries = []
     for rule in rules:
         cond = bus_event_pattern(rule.pattern, columns)
@@ -332,18 +340,18 @@ def _field_checks(e: Column, name: str, kind_ok: Column, min_check: Column | Non
     return checks
 
 
-def order_violations(body: Column) -> Column:
-    """Sorted, distinct violation codes of an order body (an empty array when valid).
+def order_violations(v: Column, items: Column) -> Column:
+    """Sorted, distinct violation codes of a parsed order body (an empty array when valid).
 
-    Contract: required ``items`` array of objects with a string ``productId``, an integer
-    ``quantity`` of at least 1 and a number ``price`` of at least 0; a required number
-    ``totalAmount`` of at least 0; an optional ``shippingAddress`` object whose present
+    ``v`` is the body parsed as a VARIANT object (null when the text is not a JSON object) and
+    ``items`` its ``items`` field as ``array<variant>``; pass columns, so the text is parsed
+    once per row. Contract: required ``items`` array of objects with a string ``productId``,
+    an integer ``quantity`` of at least 1 and a number ``price`` of at least 0; a required
+    number ``totalAmount`` of at least 0; an optional ``shippingAddress`` object whose present
     ``street``, ``city``, ``state`` and ``zipCode`` are strings. JSON null counts as present
     with the wrong type; numbers written as text are wrong types.
     """
-    v = parse_json_object(body)
     items_kind = json_kind(v, "$.items")
-    items = F.try_variant_get(v, F.lit("$.items"), "array<variant>")
 
     def element_codes(e: Column) -> Column:
         is_obj = json_kind(e) == "object"
@@ -372,19 +380,22 @@ def order_violations(body: Column) -> Column:
         F.when((ship_kind != "missing") & (ship_kind != "object"), F.lit("shippingAddress_type")),
         F.when((ship_kind == "object") & address_bad, F.lit("address_field_type")),
     )
-    per_item = F.when(items_kind == "array", F.flatten(F.transform(items, element_codes))).otherwise(F.array().cast("array<string>"))
+    per_item = F.when(items.isNotNull(), F.flatten(F.transform(items, element_codes))).otherwise(F.array().cast("array<string>"))
     all_codes = F.array_sort(F.array_distinct(F.concat(F.array_compact(top), per_item)))
     return F.when(v.isNull(), F.array(F.lit("invalid_json"))).otherwise(all_codes)
 
 
 def validate_payloads(df: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``violations`` (sorted codes joined by commas) and ``valid`` (no violation)."""
-    codes = order_violations(F.col(body))
+    codes = bind(
+        parse_json_object(F.col(body)),
+        lambda v: order_violations(v, F.try_variant_get(v, F.lit("$.items"), "array<variant>")),
+    )
     return df.withColumn("__codes", codes).select(
-        "*",
+        *df.columns,
         F.concat_ws(",", F.col("__codes")).alias("violations"),
         (F.size("__codes") == 0).alias("valid"),
-    ).drop("__codes")
+    )
 
 
 def order_lines(orders: DataFrame, body: str = "body", keep: Sequence[str] = ("request_id", "received_at", "api_key")) -> DataFrame:

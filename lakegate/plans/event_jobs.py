@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.functions.json import json_string, parse_json_object
+from lakegate.functions.json import json_string
 from lakegate.functions.text import parse_integer_text
 from lakegate.functions.time import as_of_literal, whole_seconds_between
 from lakegate.operators import events as E
@@ -98,7 +98,7 @@ SALES_UPLOAD_PATTERN = {
 def sales_upload_workflow_trigger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One sales-workflow run per matching upload event, carrying the object key."""
     hits = E.match_events(_bus(spark, tables_dir), SALES_UPLOAD_PATTERN)
-    v = parse_json_object(F.col("detail"))
+    v = F.col(E.DETAIL_VARIANT)
     return hits.select(
         F.col("id").alias("event_id"),
         E.parse_event_time(F.col("time")).alias("event_time"),
@@ -127,7 +127,7 @@ CRAWL_SUCCESS_RULE = E.EventRule(
 def crawl_success_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job-start requests for successful customer crawls, with the rule's constant arguments."""
     dispatched = E.dispatch_events(_bus(spark, tables_dir), [CRAWL_SUCCESS_RULE])
-    v = parse_json_object(F.col("detail"))
+    v = F.col(E.DETAIL_VARIANT)
     return dispatched.select(
         F.col("id").alias("event_id"),
         E.parse_event_time(F.col("time")).alias("event_time"),
@@ -148,7 +148,7 @@ JOB_FINAL_STATE_PATTERN = {
 def job_state_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final-state events of the customer processing job, as notification-topic messages."""
     hits = E.match_events(_bus(spark, tables_dir), JOB_FINAL_STATE_PATTERN)
-    v = parse_json_object(F.col("detail"))
+    v = F.col(E.DETAIL_VARIANT)
     return hits.select(
         F.col("id").alias("event_id"),
         E.parse_event_time(F.col("time")).alias("event_time"),
@@ -171,8 +171,8 @@ def job_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     The latest event is chosen with ``max_by`` over (time, state precedence, id), an
     aggregation that combines map-side, so a run with many events is never gathered.
     """
-    bus = _bus(spark, tables_dir).where(F.col("detail_type") == "Job State Change")
-    v = parse_json_object(F.col("detail"))
+    bus = E.with_detail_variant(_bus(spark, tables_dir).where(F.col("detail_type") == "Job State Change"))
+    v = F.col(E.DETAIL_VARIANT)
     events = bus.select(
         "id",
         E.parse_event_time(F.col("time")).alias("t"),
@@ -212,8 +212,8 @@ CRAWL_COUNTERS = [
 
 def crawl_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily crawl outcomes and catalog changes per crawler."""
-    bus = _bus(spark, tables_dir).where(F.col("detail_type") == "Crawler State Change")
-    v = parse_json_object(F.col("detail"))
+    bus = E.with_detail_variant(_bus(spark, tables_dir).where(F.col("detail_type") == "Crawler State Change"))
+    v = F.col(E.DETAIL_VARIANT)
     state = json_string(v, "$.state")
     counters = [
         F.sum(F.coalesce(parse_integer_text(F.try_variant_get(v, F.lit(f"$.{src}"), "string")), F.lit(0))).cast("bigint").alias(dst)
