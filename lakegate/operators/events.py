@@ -217,6 +217,15 @@ def with_detail_variant(df: DataFrame, detail: str = "detail") -> DataFrame:
     return df if DETAIL_VARIANT in df.columns else df.withColumn(DETAIL_VARIANT, parse_json_object(F.col(detail)))
 
 
+def _pattern_matcher(pattern: Mapping[str, Any]):
+    """A one-argument function matching a VARIANT against ``pattern`` (for :func:`bind`)."""
+
+    def match(v: Column) -> Column:
+        return json_pattern(v, pattern)
+
+    return match
+
+
 def bus_event_pattern(
     pattern: Mapping[str, Any],
     columns: Mapping[str, str] | None = None,
@@ -228,7 +237,7 @@ def bus_event_pattern(
     cond = F.lit(True)
     for key, expected in pattern.items():
         if key == "detail":
-            cond = cond & F.coalesce(bind(F.col(DETAIL_VARIANT), lambda v, e=expected: json_pattern(v, e)), F.lit(False))
+            cond = cond & F.coalesce(bind(F.col(DETAIL_VARIANT), _pattern_matcher(expected)), F.lit(False))
             continue
         col = F.col(columns.get(key, key))
         kind = F.when(col.isNull(), F.lit("missing")).otherwise(F.lit("string"))
