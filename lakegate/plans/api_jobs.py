@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from lakegate.operators import logs as L
 from lakegate.session import run_folder
 from lakegate.sinks.writers import parquet_sink
-from lakegate.sources.files import read_table
+from lakegate.sources.files import read_table, spread
 
 AS_OF = "2026-06-01T00:00:00Z"
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.access_log_table(read_table(spark, tables_dir, "log_events"))
+    return L.access_log_table(spread(read_table(spark, tables_dir, "log_events")))
 
 
 def access_log_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:

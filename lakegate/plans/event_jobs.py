@@ -11,13 +11,13 @@ from lakegate.functions.json import json_string
 from lakegate.functions.text import parse_integer_text
 from lakegate.functions.time import as_of_literal, whole_seconds_between
 from lakegate.operators import events as E
-from lakegate.sources.files import read_table
+from lakegate.sources.files import read_table, spread
 
 LANDING_BUCKET = "lake-landing-4f2a"
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.flatten_notifications(read_table(spark, tables_dir, "object_notifications"))
+    return E.flatten_notifications(spread(read_table(spark, tables_dir, "object_notifications")))
 
 
 def customer_upload_crawl_trigger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def fanout_pipeline(notifications: DataFrame, metadata: DataFrame, policies=FANO
 
 
 def upload_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fanout_pipeline(read_table(spark, tables_dir, "object_notifications"), read_table(spark, tables_dir, "object_metadata"))
+    return fanout_pipeline(spread(read_table(spark, tables_dir, "object_notifications")), read_table(spark, tables_dir, "object_metadata"))
 
 
 def _bus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,11 +325,11 @@ def reminder_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_payload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.validate_payloads(read_table(spark, tables_dir, "order_requests")).select("request_id", "valid", "violations")
+    return E.validate_payloads(spread(read_table(spark, tables_dir, "order_requests"))).select("request_id", "valid", "violations")
 
 
 def _valid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.validate_payloads(read_table(spark, tables_dir, "order_requests")).where("valid")
+    return E.validate_payloads(spread(read_table(spark, tables_dir, "order_requests"))).where("valid")
 
 
 def order_item_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
