@@ -244,3 +244,25 @@ def crawl_landing(spark: SparkSession, root: str, folders: Sequence[str], databa
     for folder in folders:
         S.crawl_table(spark, f"{root.rstrip('/')}/{folder}", database, f"{prefix}{folder}")
     return S.catalog_snapshot(spark, database)
+
+
+def bronze_to_silver_pipeline(
+    spark: SparkSession,
+    landing: str,
+    database: str,
+    table: str,
+    silver: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+):
+    """Catalog a landing folder, then convert every file not yet converted to Snappy Parquet.
+
+    The crawl registers (or re-registers) ``database.table`` with the landed schema; the
+    incremental load reads new files with that schema and commits progress in ``checkpoint``.
+    Returns the started query; the caller waits for it or stops it.
+    """
+    from lakegate.streaming.ingest import incremental_ingest
+
+    name = S.crawl_table(spark, landing, database, table)
+    schema = spark.table(name).schema
+    return incremental_ingest(spark, landing, schema, silver, checkpoint, max_files_per_trigger=max_files_per_trigger)
