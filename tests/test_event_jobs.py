@@ -140,3 +140,24 @@ def test_process_messages_reverses(spark):
     rows = {r["message_id"]: r for r in E.process_messages(df, E.reverse_text).collect()}
     assert rows["1"]["status"] == "success" and rows["1"]["result"] == '}"x":"epyTtneve"{'
     assert rows["2"]["result"] == ""
+
+
+def test_unwrap_undoes_wrap(spark, tables):
+    records = E.flatten_notifications(spark.read.parquet(f"{tables}/object_notifications.parquet"))
+    attrs = F.create_map(F.lit("bucket_name"), F.col("bucket"), F.lit("object_key"), F.col("raw_key"))
+    record = F.struct(F.col("event_name").alias("eventName"), F.col("bucket").alias("bucket"), F.col("raw_key").alias("key"))
+    wrapped = E.wrap_envelopes(records, record, attrs)
+    back = E.unwrap_envelopes(wrapped, message_schema="eventName STRING, bucket STRING, key STRING")
+    diff = back.where(
+        ~F.col("body.eventName").eqNullSafe(F.col("event_name"))
+        | ~F.col("body.bucket").eqNullSafe(F.col("bucket"))
+        | ~F.col("body.key").eqNullSafe(F.col("raw_key"))
+        | ~F.col("attributes")["object_key"].eqNullSafe(F.col("raw_key"))
+    )
+    assert records.count() > 0 and diff.count() == 0
+
+
+@pytest.mark.parametrize("job", [EJ.order_payload_validation, EJ.upload_fanout, EJ.job_run_summary, EJ.queue_delivery_stats])
+def test_plans_have_no_python_evaluation(spark, tables, job):
+    plan = job(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "PythonUDF" not in plan

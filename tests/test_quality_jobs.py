@@ -111,3 +111,18 @@ def test_adding_a_simple_rule_adds_no_scan(spark, tables):
         return d._jdf.queryExecution().executedPlan().toString()
 
     assert plan(one).count("FileScan") == plan(two).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("job", [QJ.rule_completeness, QJ.column_profile, QJ.recommend_rules, QJ.rule_composite])
+def test_quality_plans_have_no_python_evaluation(spark, tables, job):
+    plan = job(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_flagship_evaluation_plan_has_no_python(spark, tables):
+    customers = spark.read.parquet(f"{tables}/bronze_customers.parquet")
+    sales = spark.read.parquet(f"{tables}/bronze_sales.parquet")
+    ev = Q.evaluate(customers, QJ.customer_rules(), {"sales": sales})
+    for df in (Q.row_verdicts(ev), ev.outcomes):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "PythonUDF" not in plan
