@@ -308,9 +308,11 @@ class IsUnique(Rule):
         return cond
 
     def prepare(self, df, ctx, tag):
-        # Keys occurring more than once. The partial aggregation runs map-side, so a hot key
-        # is pre-counted before the shuffle; the join back splits skewed partitions under AQE.
-        keys = [_col(k) for k in self.keys]
+        # Keys occurring more than once (within each group when evaluating by group). The
+        # partial aggregation runs map-side, so a hot key is pre-counted before the shuffle;
+        # the join back splits skewed partitions under AQE.
+        groups = list(ctx.groups)
+        keys = [_col(c) for c in groups + list(self.keys)]
         present = self._key_present()
         dups = (
             df.where(present)
@@ -318,13 +320,14 @@ class IsUnique(Rule):
             .agg(F.count(F.lit(1)).alias(f"{tag}_n"))
             .where(F.col(f"{tag}_n") > 1)
         )
-        renamed = dups.select(*[_col(k).alias(f"{tag}_k{i}") for i, k in enumerate(self.keys)], F.lit(True).alias(f"{tag}_dup"))
+        names = groups + list(self.keys)
+        renamed = dups.select(*[_col(k).alias(f"{tag}_k{i}") for i, k in enumerate(names)], F.lit(True).alias(f"{tag}_dup"))
         cond = None
-        for i, k in enumerate(self.keys):
-            c = _col(k) == F.col(f"{tag}_k{i}")
+        for i, k in enumerate(names):
+            c = _col(k).eqNullSafe(F.col(f"{tag}_k{i}")) if k in groups else _col(k) == F.col(f"{tag}_k{i}")
             cond = c if cond is None else cond & c
         joined = df.join(renamed, cond, "left")
-        return joined.drop(*[f"{tag}_k{i}" for i in range(len(self.keys))])
+        return joined.drop(*[f"{tag}_k{i}" for i in range(len(names))])
 
     def _unique(self, tag) -> Column:
         return self._key_present() & F.col(f"{tag}_dup").isNull()
@@ -536,6 +539,7 @@ class EvalContext:
     columns: list[str]
     sources: Mapping[str, DataFrame]
     scalars: dict[str, float | None] = field(default_factory=dict)
+    groups: list[str] = field(default_factory=list)
 
 
 @dataclass
@@ -567,13 +571,21 @@ def evaluate(
     df: DataFrame,
     rules: Sequence[Rule],
     sources: Mapping[str, DataFrame] | None = None,
+    group_by: Sequence[str] = (),
 ) -> Evaluation:
-    """Evaluate ``rules`` on ``df``: row flags on ``flagged`` and one outcome row per rule."""
+    """Evaluate ``rules`` on ``df``: row flags on ``flagged`` and one outcome row per rule.
+
+    With ``group_by`` every group (for example each landing day) is checked as its own table
+    in the same pass: metrics aggregate per group, uniqueness holds within a group, and the
+    outcomes carry the group columns. Scalar SQL rules need a whole table and are refused.
+    """
     rules = list(rules)
     check_sources(rules, sources)
+    if group_by and any(isinstance(r, CustomSql) for r in rules):
+        raise ValueError("CustomSql rules cannot be evaluated per group")
     spark = df.sparkSession
     base_columns = list(df.columns)
-    ctx = EvalContext(columns=base_columns, sources=dict(sources or {}))
+    ctx = EvalContext(columns=base_columns, sources=dict(sources or {}), groups=list(group_by))
     tags = [f"__q{i}" for i in range(len(rules))]
 
     prepared = df
@@ -598,7 +610,7 @@ def evaluate(
         if isinstance(rule, Composite) and rule.method == "COLUMN" and not _missing(rule, base_columns):
             for j, v in enumerate(rule.sub_verdicts(tag, ctx)):
                 metric_cols.append(v.alias(f"{tag}_v{j}"))
-    metrics = prepared.agg(*metric_cols)
+    metrics = prepared.groupBy(*[_col(g) for g in group_by]).agg(*metric_cols) if group_by else prepared.agg(*metric_cols)
 
     entries = []
     for rule, tag in zip(rules, tags):
@@ -625,7 +637,7 @@ def evaluate(
                 F.when(passed, F.lit(None).cast("string")).otherwise(reason).alias("failure_reason"),
             )
         )
-    outcomes = metrics.select(F.inline(F.array(*entries)))
+    outcomes = metrics.select(*[_col(g) for g in group_by], F.inline(F.array(*entries)))
     return Evaluation(rules=rules, tags=tags, prepared=prepared, flagged=flagged, outcomes=outcomes, base_columns=base_columns)
 
 

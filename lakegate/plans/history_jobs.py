@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegate.functions.time import as_of_literal
 from lakegate.operators import history as H
 from lakegate.session import run_folder
 from lakegate.sources.files import read_table
@@ -202,3 +203,34 @@ SELECT bucket,
 FROM object_versions WHERE site = 'primary' AND NOT is_delete_marker
 GROUP BY ALL
 """
+
+
+def replication_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bucket and UTC day of ``last_modified``: primary versions, how many reached the
+    replica, how many are missing, how many of those are past the 15-minute target, and the
+    bytes still to copy."""
+    inventory = read_table(spark, tables_dir, "object_versions")
+    source = inventory.where((F.col("site") == "primary") & ~F.col("is_delete_marker"))
+    replica = inventory.where(F.col("site") == "replica").select("bucket", "object_key", "version_id").distinct()
+    cutoff = as_of_literal(INVENTORY_AS_OF) - F.make_interval(mins=F.lit(15))
+    marked = source.join(replica.withColumn("__copied", F.lit(True)), ["bucket", "object_key", "version_id"], "left")
+    missing = F.col("__copied").isNull()
+    return marked.groupBy("bucket", F.to_date("last_modified").alias("day")).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_if(~missing).alias("replicated"),
+        F.count_if(missing).alias("missing"),
+        F.count_if(missing & (F.col("last_modified") < cutoff)).alias("overdue"),
+        F.coalesce(F.sum(F.when(missing, F.col("size"))), F.lit(0)).cast("bigint").alias("missing_bytes"),
+    )
+
+
+REPLICATION_COVERAGE_DAILY_SQL = """
+WITH p AS (SELECT * FROM object_versions WHERE site = 'primary' AND NOT is_delete_marker),
+r AS (SELECT DISTINCT bucket, object_key, version_id FROM object_versions WHERE site = 'replica'),
+m AS (SELECT p.*, r.version_id IS NULL AS missing FROM p LEFT JOIN r USING (bucket, object_key, version_id))
+SELECT bucket, CAST(last_modified AS DATE) AS day, count(*) AS versions, count_if(NOT missing) AS replicated,
+       count_if(missing) AS missing,
+       count_if(missing AND last_modified < TIMESTAMPTZ '2026-05-31 23:45:00+00') AS overdue,
+       CAST(coalesce(sum(CASE WHEN missing THEN size END), 0) AS BIGINT) AS missing_bytes
+FROM m GROUP BY ALL
+"""

@@ -387,3 +387,44 @@ def quality_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = read_table(spark, tables_dir, "bronze_customers").withColumn("landed_date", F.to_date("landed_at"))
     text_cols = ["customerid", "customername", "email", "country", "signup_date"]
     return flag_anomalies(run_metrics(df, "landed_date", "customerid", text_cols))
+
+
+# ---------------------------------------------------------------------------------------------
+# Quality per landing batch
+# ---------------------------------------------------------------------------------------------
+
+
+def customer_quality_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer ruleset evaluated on each day's landed batch, all days in one pass.
+
+    One row per UTC landing day and rule with the metric and outcome; uniqueness is judged
+    within the day's batch, integrity against all sales.
+    """
+    customers = read_table(spark, tables_dir, "bronze_customers").withColumn("landed_date", F.to_date("landed_at"))
+    sales = read_table(spark, tables_dir, "bronze_sales")
+    ev = Q.evaluate(customers, customer_rules(), {"sales": sales}, group_by=["landed_date"])
+    return ev.outcomes.select("landed_date", "rule", "outcome", "metric")
+
+
+CUSTOMER_QUALITY_BY_LANDING_DAY_SQL = """
+WITH c AS (SELECT *, CAST(landed_at AS DATE) AS landed_date FROM bronze_customers),
+dup AS (SELECT landed_date, customerid FROM c WHERE customerid IS NOT NULL GROUP BY ALL HAVING count(*) > 1),
+sold AS (SELECT DISTINCT customerid FROM bronze_sales WHERE customerid IS NOT NULL),
+f AS (
+  SELECT c.landed_date,
+         c.customerid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dup d WHERE d.landed_date = c.landed_date AND d.customerid = c.customerid) AS pk,
+         coalesce(length(c.customername), 0) > 20 AS nl,
+         coalesce(length(c.email), 0) > 18 AND coalesce(length(c.email), 0) < 26 AS el,
+         EXISTS (SELECT 1 FROM sold s WHERE s.customerid = c.customerid) AS ins
+  FROM c
+), m AS (
+  SELECT landed_date, CAST(count(*) AS DOUBLE) AS n, count_if(pk) / count(*) AS pk, count_if(nl) / count(*) AS nl,
+         count_if(el) / count(*) AS el, count_if(ins) / count(*) AS ins
+  FROM f GROUP BY landed_date
+)
+SELECT landed_date, 'RowCount > 45' AS rule, CASE WHEN n > 45 THEN 'Passed' ELSE 'Failed' END AS outcome, n AS metric FROM m
+UNION ALL SELECT landed_date, 'IsPrimaryKey "customerid"', CASE WHEN pk = 1 THEN 'Passed' ELSE 'Failed' END, pk FROM m
+UNION ALL SELECT landed_date, 'ColumnLength "customername" > 20', CASE WHEN nl = 1 THEN 'Passed' ELSE 'Failed' END, nl FROM m
+UNION ALL SELECT landed_date, 'ColumnLength "email" between 18 and 26', CASE WHEN el = 1 THEN 'Passed' ELSE 'Failed' END, el FROM m
+UNION ALL SELECT landed_date, 'ReferentialIntegrity "customerid" "sales.customerid" = 1.0', CASE WHEN ins = 1 THEN 'Passed' ELSE 'Failed' END, ins FROM m
+"""

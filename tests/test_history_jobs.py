@@ -25,6 +25,7 @@ def any_tables(request):
         (HJ.replication_backlog, HJ.REPLICATION_BACKLOG_SQL),
         (HJ.storage_class_summary, HJ.STORAGE_CLASS_SUMMARY_SQL),
         (HJ.storage_growth_monthly, HJ.STORAGE_GROWTH_MONTHLY_SQL),
+        (HJ.replication_coverage_daily, HJ.REPLICATION_COVERAGE_DAILY_SQL),
     ],
 )
 def test_matches_reference_sql(spark, any_tables, job, sql):

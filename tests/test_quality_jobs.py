@@ -19,6 +19,7 @@ def any_tables(request):
         (QJ.rule_custom_sql, QJ.RULE_CUSTOM_SQL_SQL, ["rule", "outcome", "metric"]),
         (QJ.rule_composite, QJ.RULE_COMPOSITE_SQL, None),
         (QJ.column_profile, QJ.COLUMN_PROFILE_SQL, None),
+        (QJ.customer_quality_by_landing_day, QJ.CUSTOMER_QUALITY_BY_LANDING_DAY_SQL, None),
         (QJ.sales_verification_report, QJ.SALES_VERIFICATION_REPORT_SQL,
          ["check", "check_level", "check_status", "constraint", "constraint_status"]),
     ],
