@@ -18,9 +18,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lakegate.functions.json import json_number
 
-HOUR_MICROS = 3_600_000_000
-
-
 def archive_topics(stream: DataFrame, topics: Sequence[str], path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Land records of ``topics`` as Parquet partitioned by topic and UTC date of ``timestamp``.
 
@@ -105,20 +102,23 @@ def drop_retries(stream: DataFrame, horizon_seconds: int = 3600) -> DataFrame:
 # Windowed counts with per-partition lateness
 # ---------------------------------------------------------------------------------------------
 
-WINDOW_STATE = (
-    "partitions ARRAY<INT>, partition_max ARRAY<LONG>, "
+PARTIAL_STATE = "max_ts LONG, window_start ARRAY<LONG>, window_records ARRAY<LONG>, window_amount ARRAY<DOUBLE>"
+PARTIAL_OUTPUT = "topic STRING, partition INT, window_start LONG, records LONG, amount DOUBLE, progress LONG"
+COMBINE_STATE = (
+    "partitions ARRAY<INT>, partition_progress ARRAY<LONG>, "
     "window_start ARRAY<LONG>, window_records ARRAY<LONG>, window_amount ARRAY<DOUBLE>"
 )
 WINDOW_OUTPUT = "topic STRING, window_start TIMESTAMP, records BIGINT, amount DOUBLE"
 
 
-def windowed_counts(stream: DataFrame, lateness_seconds: int = 3600, window_seconds: int = 3600) -> DataFrame:
-    """Per topic and window: on-time records and the sum of their JSON ``amount``.
+def windowed_partials(stream: DataFrame, lateness_seconds: int = 3600, window_seconds: int = 3600) -> DataFrame:
+    """First hop of :func:`windowed_counts_pipeline`, keyed by topic partition.
 
-    A record is late when its timestamp is more than ``lateness_seconds`` before the largest
-    timestamp of a lower offset in its partition; late records are left out. A window is
-    emitted once, when every partition seen so far has progressed past its end by the
-    lateness bound, so no on-time record can still fall into it; it is never revised.
+    Records are checked for lateness in offset order (late: more than ``lateness_seconds``
+    before the largest timestamp of a lower offset in the partition) and on-time ones are
+    counted into partial windows. A partial is released once the partition has moved past the
+    window end by the lateness bound, so no later record of the partition can change it.
+    Every batch also reports the partition's ``progress`` (a row without ``window_start``).
     Amounts come from values that parse as JSON objects with a numeric ``amount``.
     """
     lateness = lateness_seconds * 1_000_000
@@ -132,42 +132,109 @@ def windowed_counts(stream: DataFrame, lateness_seconds: int = 3600, window_seco
         F.coalesce(json_number(value, "$.amount"), F.lit(0.0)).alias("amount"),
     )
 
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["partition", "offset"], kind="stable")
+    def per_partition(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable")
         if state.exists:
-            parts, pmax, wstart, wrec, wamt = state.get
-            progress = dict(zip(parts, pmax))
+            max_ts, wstart, wrec, wamt = state.get
             windows = {s: [r, a] for s, r, a in zip(wstart, wrec, wamt)}
         else:
-            progress, windows = {}, {}
-        for part, ts, amount in zip(pdf["partition"], pdf["ts_us"], pdf["amount"]):
-            part = int(part)
+            max_ts, windows = None, {}
+        for ts, amount in zip(pdf["ts_us"], pdf["amount"]):
             ts = int(ts)
-            prev = progress.get(part)
-            if prev is None or ts >= prev - lateness:
-                start = ts - ts % width
-                acc = windows.setdefault(start, [0, 0.0])
+            if max_ts is None or ts >= max_ts - lateness:
+                acc = windows.setdefault(ts - ts % width, [0, 0.0])
                 acc[0] += 1
                 acc[1] += float(amount)
-            progress[part] = ts if prev is None else max(prev, ts)
+            max_ts = ts if max_ts is None else max(max_ts, ts)
+        done = sorted(s for s in windows if s + width <= max_ts - lateness)
+        rows = [(key[0], int(key[1]), s, windows[s][0], windows[s][1], max_ts) for s in done]
+        rows.append((key[0], int(key[1]), None, 0, 0.0, max_ts))
+        for s in done:
+            del windows[s]
+        keep = sorted(windows)
+        state.update((max_ts, keep, [int(windows[s][0]) for s in keep], [float(windows[s][1]) for s in keep]))
+        yield pd.DataFrame(rows, columns=["topic", "partition", "window_start", "records", "amount", "progress"])
+
+    return prepared.groupBy("topic", "partition").applyInPandasWithState(
+        per_partition, PARTIAL_OUTPUT, PARTIAL_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def combine_windows(partials: DataFrame, lateness_seconds: int = 3600, window_seconds: int = 3600) -> DataFrame:
+    """Second hop of :func:`windowed_counts_pipeline`, keyed by topic.
+
+    Sums partial windows and emits a window once, never revised, when every partition seen
+    has moved past its end by the lateness bound. Its input is a few rows per partition and
+    batch, so one task per topic is cheap.
+    """
+    lateness = lateness_seconds * 1_000_000
+    width = window_seconds * 1_000_000
+
+    def per_topic(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if state.exists:
+            parts, prog, wstart, wrec, wamt = state.get
+            progress = dict(zip(parts, prog))
+            windows = {s: [r, a] for s, r, a in zip(wstart, wrec, wamt)}
+        else:
+            progress, windows = {}, {}
+        for part, start, records, amount, prog in zip(pdf["partition"], pdf["window_start"], pdf["records"], pdf["amount"], pdf["progress"]):
+            part = int(part)
+            progress[part] = max(progress.get(part, int(prog)), int(prog))
+            if not pd.isna(start):
+                acc = windows.setdefault(int(start), [0, 0.0])
+                acc[0] += int(records)
+                acc[1] += float(amount)
         closed_before = min(progress.values()) - lateness
         done = sorted(s for s in windows if s + width <= closed_before)
         rows = [(key[0], pd.Timestamp(s, unit="us", tz="UTC"), windows[s][0], windows[s][1]) for s in done]
         for s in done:
             del windows[s]
-        open_starts = sorted(windows)
+        keep = sorted(windows)
         state.update(
             (
                 list(progress.keys()),
                 [int(v) for v in progress.values()],
-                open_starts,
-                [int(windows[s][0]) for s in open_starts],
-                [float(windows[s][1]) for s in open_starts],
+                keep,
+                [int(windows[s][0]) for s in keep],
+                [float(windows[s][1]) for s in keep],
             )
         )
         yield pd.DataFrame(rows, columns=["topic", "window_start", "records", "amount"])
 
-    return prepared.groupBy("topic").applyInPandasWithState(step, WINDOW_OUTPUT, WINDOW_STATE, "append", GroupStateTimeout.NoTimeout)
+    return partials.groupBy("topic").applyInPandasWithState(per_topic, WINDOW_OUTPUT, COMBINE_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def windowed_counts_pipeline(
+    stream: DataFrame,
+    work_dir: str,
+    sink: str,
+    lateness_seconds: int = 3600,
+    window_seconds: int = 3600,
+    available_now: bool = True,
+) -> list[StreamingQuery]:
+    """Hourly on-time record counts and amounts per topic, as two exactly-once hops.
+
+    Hop one (:func:`windowed_partials`) writes partial windows and partition progress to
+    ``work_dir/partials``; hop two (:func:`combine_windows`) streams those files and appends
+    each final window to ``sink``. With ``available_now`` hop two starts after hop one has
+    drained its input. Returns the started queries.
+    """
+    spark = stream.sparkSession
+    partials_path = f"{work_dir}/partials"
+    first = append_to_parquet(
+        windowed_partials(stream, lateness_seconds, window_seconds),
+        partials_path,
+        f"{work_dir}/_checkpoints/partials",
+        available_now,
+    )
+    if available_now:
+        first.awaitTermination()
+    partials = spark.readStream.schema(PARTIAL_OUTPUT).parquet(partials_path)
+    second = append_to_parquet(
+        combine_windows(partials, lateness_seconds, window_seconds), sink, f"{work_dir}/_checkpoints/windows", available_now
+    )
+    return [first, second]
 
 
 def append_to_parquet(df: DataFrame, path: str, checkpoint: str, available_now: bool = True, partition_by: Sequence[str] = ()) -> StreamingQuery:
