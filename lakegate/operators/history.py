@@ -4,8 +4,9 @@ These operators return rows or action lists; they never delete or move data.
 
 Current state per key uses ``max_by`` in an aggregation rather than ``row_number`` over a
 window: the aggregation combines map-side, so a key with a huge history is reduced before the
-shuffle. Windows are used only where an order within a key is the point (previous image,
-successor version, newest N versions); those keys are one object's or item's history.
+shuffle. Where order within a key is the point (previous image, successor version), the key's
+history is cut into order-preserving ranges (:func:`previous_within`), so a hot key spreads over
+many tasks; the newest-N rule uses a ``row_number`` filter that Spark limits map-side.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakegate.functions.time import age_days, as_of_literal, utc_instant
 
@@ -45,6 +47,47 @@ def state_as_of(
     return latest_state(changes.where(F.col(ts) <= as_of_literal(at)), keys, seq, op)
 
 
+def previous_within(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str],
+    bucket_col: str,
+    buckets: int = 256,
+    descending: bool = False,
+) -> DataFrame:
+    """Add ``__prev``: the ``carry`` columns of the previous row of the same key in ``order``
+    (the next row when ``descending``), or null for the first.
+
+    ``lag`` over a window partitioned by the key would put a key holding a large share of
+    all rows in one task. Instead the ordering column ``bucket_col`` (numeric or timestamp,
+    monotone in ``order``) is cut into ``buckets`` equal ranges: rows are ordered within
+    (key, range), and the first row of each range takes the last row of the key's previous
+    non-empty range, found from one summary row per (key, range).
+    """
+    value = F.col(bucket_col).cast("double") if not isinstance(df.schema[bucket_col].dataType, T.TimestampType) \
+        else F.unix_micros(F.col(bucket_col)).cast("double")
+    bounds = df.agg(F.min(value).alias("__lo"), F.max(value).alias("__hi"))
+    span = (F.col("__hi") - F.col("__lo")) / F.lit(buckets) + F.lit(1.0)
+    ranged = df.crossJoin(F.broadcast(bounds)).withColumn("__r", F.floor((value - F.col("__lo")) / span).cast("int")).drop("__lo", "__hi")
+    sort = [F.desc(c) if descending else F.asc(c) for c in order]
+    w = Window.partitionBy(*keys, "__r").orderBy(*sort)
+    row = F.struct(*[F.col(c) for c in carry])
+    inner = ranged.withColumn("__prev", F.lag(row).over(w)).withColumn("__first", F.row_number().over(w) == 1)
+    pick = F.min_by if descending else F.max_by
+    last = ranged.groupBy(*keys, "__r").agg(pick(row, F.struct(*[F.col(c) for c in order])).alias("__last"))
+    wr = Window.partitionBy(*keys).orderBy(F.desc("__r") if descending else F.asc("__r"))
+    carried = last.select(*[F.col(k).alias(f"__ck{i}") for i, k in enumerate(keys)], F.col("__r").alias("__cr"),
+                          F.lag("__last").over(wr).alias("__carry"))
+    cond = F.col("__r") == F.col("__cr")
+    for i, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__ck{i}"))
+    joined = inner.join(carried, cond, "left")
+    return joined.withColumn("__prev", F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev"))).drop(
+        "__r", "__first", "__cr", "__carry", *[f"__ck{i}" for i in range(len(keys))]
+    )
+
+
 def change_feed(
     changes: DataFrame,
     keys: Sequence[str],
@@ -62,15 +105,15 @@ def change_feed(
     """
     distinct = changes.dropDuplicates([seq])
     removed = F.col(op) == remove_value
-    new_image = F.when(~removed, F.struct(*[F.col(a) for a in attributes]))
-    w = Window.partitionBy(*keys).orderBy(seq)
-    with_images = distinct.select(
+    imaged = distinct.withColumn("__new", F.when(~removed, F.struct(*[F.col(a) for a in attributes])))
+    with_prev = previous_within(imaged, keys, [seq], ["__new"], seq)
+    with_images = with_prev.select(
         *keys,
         seq,
         *[c for c in distinct.columns if c not in set(keys) | {seq} | set(attributes) | {op}],
         F.col(op).alias("event_name"),
-        new_image.alias("__new"),
-        F.lag(new_image).over(w).alias("__old"),
+        "__new",
+        F.col("__prev.__new").alias("__old"),
     )
     cols = [c for c in with_images.columns if c not in ("__new", "__old")]
     new_cols = [F.col(f"__new.{a}").alias(f"new_{a}") for a in attributes]
@@ -176,8 +219,15 @@ def lifecycle_plan(
 def noncurrent_versions(inventory: DataFrame, as_of: str | datetime, days: int = 90) -> DataFrame:
     """Versions superseded at least ``days`` ago; a version becomes noncurrent when its
     successor (by ``last_modified``, then ``version_id``) arrives."""
-    w = Window.partitionBy("bucket", "object_key").orderBy("last_modified", "version_id")
-    since = inventory.select("bucket", "object_key", "version_id", F.lead("last_modified").over(w).alias("noncurrent_since"))
+    nxt = previous_within(
+        inventory.select("bucket", "object_key", "version_id", "last_modified"),
+        ["bucket", "object_key"],
+        ["last_modified", "version_id"],
+        ["last_modified"],
+        "last_modified",
+        descending=True,
+    )
+    since = nxt.select("bucket", "object_key", "version_id", F.col("__prev.last_modified").alias("noncurrent_since"))
     return (
         since.where(F.col("noncurrent_since").isNotNull())
         .withColumn("days_noncurrent", age_days(F.col("noncurrent_since"), as_of))
@@ -202,12 +252,13 @@ def keep_last_tagged(
     tagged = F.coalesce(F.exists("tags", lambda t: t.startswith(tag_prefix)), F.lit(False))
     untagged = F.coalesce(F.size("tags"), F.lit(0)) == 0
     cutoff = as_of_literal(as_of) - F.make_interval(secs=F.lit(untagged_after_seconds))
+    # The newest ``keep`` per object: a row_number filter that Spark limits map-side before
+    # the shuffle, so a hot object's versions are never gathered; the rest expire.
     w = Window.partitionBy("bucket", "object_key").orderBy(F.desc("last_modified"), F.desc("version_id"))
-    rule1 = (
-        inventory.where(tagged)
-        .withColumn("__rank", F.row_number().over(w))
-        .where(F.col("__rank") > keep)
-        .select("bucket", "object_key", "version_id", F.lit(1).alias("rule"))
+    tagged_rows = inventory.where(tagged).select("bucket", "object_key", "version_id", "last_modified")
+    newest = tagged_rows.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= keep)
+    rule1 = tagged_rows.join(newest.select("bucket", "object_key", "version_id"), ["bucket", "object_key", "version_id"], "left_anti").select(
+        "bucket", "object_key", "version_id", F.lit(1).alias("rule")
     )
     rule2 = inventory.where(~tagged & untagged & (F.col("last_modified") < cutoff)).select(
         "bucket", "object_key", "version_id", F.lit(2).alias("rule")

@@ -58,3 +58,20 @@ def test_age_band_labels():
         labels.append(f"{lo}+" if hi is None else f"{lo}-{hi - 1}")
     assert labels == ["0-14", "15-29", "30-44", "45-59", "60-74", "75-89", "90-119", "120-149", "150-179",
                       "180-364", "365-729", "730+"]
+
+
+def test_previous_within_matches_lag_on_a_hot_key(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    # Made-up change log: one hot key with most rows, a few cold keys, gaps in the order.
+    rows = [("hot", i * 7, f"s{i}") for i in range(500)] + [(f"k{j}", j * 1000 + 3, f"c{j}") for j in range(20)]
+    rows += [("k1", 999_999, "late")]
+    df = spark.createDataFrame(rows, "k string, seq long, v string")
+    got = H.previous_within(df, ["k"], ["seq"], ["v"], "seq", buckets=4).select("k", "seq", F.col("__prev.v").alias("p"))
+    want = df.select("k", "seq", F.lag("v").over(Window.partitionBy("k").orderBy("seq")).alias("p"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    nxt = H.previous_within(df, ["k"], ["seq"], ["v"], "seq", buckets=4, descending=True).select(
+        "k", "seq", F.col("__prev.v").alias("p"))
+    want_next = df.select("k", "seq", F.lead("v").over(Window.partitionBy("k").orderBy("seq")).alias("p"))
+    assert sorted(map(tuple, nxt.collect())) == sorted(map(tuple, want_next.collect()))
