@@ -134,6 +134,27 @@ def _count_true(flag: Column) -> Column:
     return F.count_if(F.coalesce(flag, F.lit(False)))
 
 
+# Null-key rows never match a key join; they are spread over this many salt values instead of
+# all hashing to one reducer.
+NULL_KEY_SALTS = 1024
+
+
+def _hashable(df: DataFrame) -> list[Column]:
+    """Columns ``xxhash64`` accepts (no maps or variants), for salting."""
+    return [_col(f.name) for f in df.schema.fields if not any(t in f.dataType.simpleString() for t in ("map<", "variant"))]
+
+
+def _join_key(groups: Sequence[Column], keys: Sequence[Column], present: Column, salt_from: Sequence[Column]) -> Column:
+    """Join key ``(groups..., present, keys..., salt)``. Rows without a key carry
+    ``present = false`` and a hash salt, so they match nothing and spread evenly."""
+    salt = F.pmod(F.xxhash64(*salt_from), F.lit(NULL_KEY_SALTS)).cast("int") if salt_from else F.lit(0)
+    fields = [g.alias(f"g{i}") for i, g in enumerate(groups)]
+    keys_f = [k.alias(f"k{i}") for i, k in enumerate(keys)]
+    return F.when(present, F.struct(*fields, F.lit(True).alias("p"), *keys_f, F.lit(0).alias("s"))).otherwise(
+        F.struct(*fields, F.lit(False).alias("p"), *keys_f, salt.alias("s"))
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Rules
 # ---------------------------------------------------------------------------------------------
@@ -310,24 +331,20 @@ class IsUnique(Rule):
     def prepare(self, df, ctx, tag):
         # Keys occurring more than once (within each group when evaluating by group). The
         # partial aggregation runs map-side, so a hot key is pre-counted before the shuffle;
-        # the join back splits skewed partitions under AQE.
-        groups = list(ctx.groups)
-        keys = [_col(c) for c in groups + list(self.keys)]
+        # rows without a key are salted so they spread, and AQE splits other skewed keys.
+        groups = [_col(c) for c in ctx.groups]
+        keys = [_col(k) for k in self.keys]
         present = self._key_present()
         dups = (
             df.where(present)
-            .groupBy(*keys)
+            .groupBy(*groups, *keys)
             .agg(F.count(F.lit(1)).alias(f"{tag}_n"))
             .where(F.col(f"{tag}_n") > 1)
+            .select(_join_key(groups, keys, F.lit(True), []).alias(f"{tag}_jk"), F.lit(True).alias(f"{tag}_dup"))
         )
-        names = groups + list(self.keys)
-        renamed = dups.select(*[_col(k).alias(f"{tag}_k{i}") for i, k in enumerate(names)], F.lit(True).alias(f"{tag}_dup"))
-        cond = None
-        for i, k in enumerate(names):
-            c = _col(k).eqNullSafe(F.col(f"{tag}_k{i}")) if k in groups else _col(k) == F.col(f"{tag}_k{i}")
-            cond = c if cond is None else cond & c
-        joined = df.join(renamed, cond, "left")
-        return joined.drop(*[f"{tag}_k{i}" for i in range(len(names))])
+        left = df.withColumn(f"{tag}_lk", _join_key(groups, keys, present, _hashable(df)))
+        joined = left.join(dups, F.col(f"{tag}_lk") == F.col(f"{tag}_jk"), "left")
+        return joined.drop(f"{tag}_lk", f"{tag}_jk")
 
     def _unique(self, tag) -> Column:
         return self._key_present() & F.col(f"{tag}_dup").isNull()
@@ -454,15 +471,19 @@ class ReferentialIntegrity(Rule):
             present = present & _col(k).isNotNull()
         distinct_keys = (
             other.where(present)
-            .select(*[_col(k).alias(f"{tag}_k{i}") for i, k in enumerate(self.source_keys)])
+            .select(
+                _join_key(
+                    [], [_col(k).cast(df.schema[m].dataType) for k, m in zip(self.source_keys, self.keys)], F.lit(True), []
+                ).alias(f"{tag}_jk")
+            )
             .distinct()
             .withColumn(f"{tag}_hit", F.lit(True))
         )
-        cond = None
-        for i, k in enumerate(self.keys):
-            c = _col(k) == F.col(f"{tag}_k{i}")
-            cond = c if cond is None else cond & c
-        return df.join(distinct_keys, cond, "left").drop(*[f"{tag}_k{i}" for i in range(len(self.keys))])
+        mine = F.lit(True)
+        for k in self.keys:
+            mine = mine & _col(k).isNotNull()
+        left = df.withColumn(f"{tag}_lk", _join_key([], [_col(k) for k in self.keys], mine, _hashable(df)))
+        return left.join(distinct_keys, F.col(f"{tag}_lk") == F.col(f"{tag}_jk"), "left").drop(f"{tag}_lk", f"{tag}_jk")
 
     def row_pass(self, tag):
         return F.col(f"{tag}_hit").isNotNull()
