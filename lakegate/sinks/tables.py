@@ -69,7 +69,8 @@ def validate_load(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
             value = text.try_cast(dtype)
             reasons.append(F.when(text.isNotNull() & value.isNull(), F.lit(f"{name}: not {dtype}")))
         converted.append(value.alias(name))
-    return raw.select(*converted, F.col("file"), F.coalesce(*reasons).alias("bad_reason"))
+    extra = [F.col("__rid")] if "__rid" in raw.columns else []
+    return raw.select(*converted, F.col("file"), *extra, F.coalesce(*reasons).alias("bad_reason"))
 
 
 def read_load_files(spark: SparkSession, paths: str | Sequence[str], n_columns: int) -> DataFrame:
@@ -87,30 +88,41 @@ def read_load_files(spark: SparkSession, paths: str | Sequence[str], n_columns:
         .option("recursiveFileLookup", True)
     )
     df = reader.csv(paths if isinstance(paths, str) else list(paths))
-    return df.withColumn("file", F.col("_metadata.file_name"))
+    # Multi-line CSV files are never split, so ids are consecutive within a file and give each
+    # record's position.
+    return df.withColumn("file", F.col("_metadata.file_name")).withColumn("__rid", F.monotonically_increasing_id())
 
 
 def copy_into(spark: SparkSession, table: str, paths: str | Sequence[str]) -> int:
     """Bulk-load CSV files (header skipped, columns by position) into ``table``, all or nothing.
 
     The files are validated first; if any row of any file is bad, nothing is inserted and
-    :class:`BadLoadError` names the failing files with an example row. Returns the rows added.
+    :class:`BadLoadError` names each failing file with the line of its first bad record (the
+    record position plus the header; a quoted field spanning lines counts once). Returns the
+    rows added.
     """
     n = len(_target_columns(spark, table))
     checked = validate_load(spark, read_load_files(spark, paths, n), table).cache()
     try:
+        is_bad = F.col("bad_reason").isNotNull()
         bad = (
-            checked.where(F.col("bad_reason").isNotNull())
-            .groupBy("file")
-            .agg(F.count("*").alias("bad_rows"), F.min("bad_reason").alias("reason"))
+            checked.groupBy("file")
+            .agg(
+                F.count_if(is_bad).alias("bad_rows"),
+                F.min_by("bad_reason", F.when(is_bad, F.col("__rid"))).alias("reason"),
+                (F.min(F.when(is_bad, F.col("__rid"))) - F.min("__rid") + 2).alias("line"),
+            )
+            .where(F.col("bad_rows") > 0)
             .orderBy("file")
             .limit(20)
             .collect()
         )
         if bad:
-            detail = "; ".join(f"{r['file']}: {r['bad_rows']} bad row(s), e.g. {r['reason']}" for r in bad)
+            detail = "; ".join(
+                f"{r['file']} line {r['line']}: {r['reason']} ({r['bad_rows']} bad row(s))" for r in bad
+            )
             raise BadLoadError(f"load into {table} rejected: {detail}")
-        good = checked.drop("file", "bad_reason")
+        good = checked.drop("file", "bad_reason", "__rid")
         added = good.count()
         table_insert(good, table)
         return added

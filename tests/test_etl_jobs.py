@@ -90,7 +90,7 @@ def test_copy_into_all_or_nothing(spark, scratch):
         fh.write("customerid,customername,email\nN/A,Di,d@example.com\n")
     table = EJ.create_users_table(spark, location=f"{scratch}/users")
     assert K.copy_into(spark, table, good) == 2
-    with pytest.raises(K.BadLoadError, match="b.csv"):
+    with pytest.raises(K.BadLoadError, match="b.csv line 2"):
         K.copy_into(spark, table, bad)
     rows = sorted(spark.table(table).collect(), key=lambda r: (r.id is None, r.id))
     assert [(r.id, r.name, r.email) for r in rows] == [(1, "Ann", "a@example.com"), (None, "Bo, Jr.", None)]
