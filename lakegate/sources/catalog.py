@@ -92,7 +92,7 @@ def catalog_snapshot(spark: SparkSession, database: str) -> DataFrame:
                 continue
             rows.append(("table", tbl.name, None, None))
             partition_cols = []
-            for col in spark.catalog.listColumns(tbl.name, db):
+            for col in spark.catalog.listColumns(f"{db}.{tbl.name}"):
                 rows.append(("column", tbl.name, col.name, col.dataType))
                 if col.isPartition:
                     partition_cols.append(col.name)
