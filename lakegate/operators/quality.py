@@ -166,10 +166,9 @@ class Rule:
 
     name: str | None = field(default=None, kw_only=True)
 
-    row_level = False
-
     @property
-    def text(self) -> str:  # pragma: no cover - every rule overrides
+    def text(self) -> str:
+        """The rule as text; every concrete rule defines it."""
         raise NotImplementedError
 
     @property
@@ -288,7 +287,6 @@ class Completeness(Rule):
 @dataclass
 class IsComplete(Rule):
     column: str = ""
-    row_level = True
 
     @property
     def text(self) -> str:
@@ -307,7 +305,6 @@ class IsComplete(Rule):
 @dataclass
 class IsUnique(Rule):
     keys: Sequence[str] = ()
-    row_level = True
     primary_key = False
 
     def __post_init__(self):
@@ -369,7 +366,6 @@ class IsPrimaryKey(IsUnique):
 class ColumnLength(Rule):
     column: str = ""
     cond: Condition = field(default_factory=lambda: gt(0))
-    row_level = True
 
     @property
     def text(self) -> str:
@@ -394,7 +390,6 @@ def reads_non_negative(x: Column, dtype: T.DataType) -> Column:
 @dataclass
 class IsNonNegative(Rule):
     column: str = ""
-    row_level = True
 
     @property
     def text(self) -> str:
@@ -418,7 +413,6 @@ class IsNonNegative(Rule):
 class IsContainedIn(Rule):
     column: str = ""
     values: Sequence[str] = ()
-    row_level = True
 
     @property
     def text(self) -> str:
@@ -444,7 +438,6 @@ class ReferentialIntegrity(Rule):
     source: str = ""
     source_keys: Sequence[str] = ()
     cond: Condition = field(default_factory=lambda: eq(1.0))
-    row_level = True
 
     def __post_init__(self):
         if isinstance(self.keys, str):
@@ -503,10 +496,6 @@ class Composite(Rule):
     rules: Sequence[Rule] = ()
     method: str = "COLUMN"
 
-    @property
-    def row_level(self) -> bool:  # type: ignore[override]
-        return self.method == "ROW"
-
     @property
     def text(self) -> str:
         joined = f" {self.op} ".join(f"({r.text})" for r in self.rules)
