@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakegate.operators.logs import PLAN_RATES, access_log_table, breaches_from_counts
+from lakegate.streaming.runtime import start_with_state_partitions
 
 
 def rate_breach_stream(
@@ -23,6 +24,7 @@ def rate_breach_stream(
     route_plan: str = "premium",
     route_rate: int = 50,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Audit one-second rate breaches from a log stream read in ingestion order.
 
@@ -58,4 +60,5 @@ def rate_breach_stream(
         )
 
     writer = counts.writeStream.outputMode("append").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return start_with_state_partitions(logs.sparkSession, state_partitions, writer.start)

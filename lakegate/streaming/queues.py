@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lakegate.operators.events import process_messages
+from lakegate.streaming.runtime import start_with_state_partitions
 
 ARCHIVE_OUTPUT = "message_id STRING, object_name STRING, body STRING, archived_at TIMESTAMP"
 ARCHIVE_STATE = "last_archived LONG"
@@ -57,6 +58,7 @@ def deliver_outcomes(
     checkpoint: str,
     key: str = "message_id",
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Process each message once and send successes and failures to separate sinks.
 
@@ -81,4 +83,5 @@ def deliver_outcomes(
             results.unpersist()
 
     writer = unique.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return start_with_state_partitions(stream.sparkSession, state_partitions, writer.start)

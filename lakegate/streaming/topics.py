@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lakegate.functions.json import json_number
+from lakegate.streaming.runtime import start_with_state_partitions
 
 def archive_topics(stream: DataFrame, topics: Sequence[str], path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Land records of ``topics`` as Parquet partitioned by topic and UTC date of ``timestamp``.
@@ -212,13 +213,15 @@ def windowed_counts_pipeline(
     lateness_seconds: int = 3600,
     window_seconds: int = 3600,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Hourly on-time record counts and amounts per topic, as two exactly-once hops.
 
     Hop one (:func:`windowed_partials`) writes partial windows and partition progress to
     ``work_dir/partials``; hop two (:func:`combine_windows`) streams those files and appends
     each final window to ``sink``. With ``available_now`` hop two starts after hop one has
-    drained its input. Returns the started queries.
+    drained its input. ``state_partitions`` sizes the state of both hops when they first
+    start. Returns the started queries.
     """
     spark = stream.sparkSession
     partials_path = f"{work_dir}/partials"
@@ -227,19 +230,35 @@ def windowed_counts_pipeline(
         partials_path,
         f"{work_dir}/_checkpoints/partials",
         available_now,
+        state_partitions=state_partitions,
     )
     if available_now:
         first.awaitTermination()
     partials = spark.readStream.schema(PARTIAL_OUTPUT).parquet(partials_path)
     second = append_to_parquet(
-        combine_windows(partials, lateness_seconds, window_seconds), sink, f"{work_dir}/_checkpoints/windows", available_now
+        combine_windows(partials, lateness_seconds, window_seconds),
+        sink,
+        f"{work_dir}/_checkpoints/windows",
+        available_now,
+        state_partitions=state_partitions,
     )
     return [first, second]
 
 
-def append_to_parquet(df: DataFrame, path: str, checkpoint: str, available_now: bool = True, partition_by: Sequence[str] = ()) -> StreamingQuery:
-    """Start an append-only Parquet file sink (exactly once per checkpointed batch)."""
+def append_to_parquet(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    partition_by: Sequence[str] = (),
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start an append-only Parquet file sink (exactly once per checkpointed batch).
+
+    ``state_partitions`` sizes the state of a stateful ``df`` when the query first starts.
+    """
     writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return start_with_state_partitions(df.sparkSession, state_partitions, writer.start)
