@@ -70,8 +70,8 @@ def auto_copy(
     Columns are taken by position and headers skipped. In every batch, rows are validated
     against the table (:func:`lakegate.sinks.tables.validate_load`); files with any bad row are
     recorded in ``rejects`` with the reason, the rest are inserted. The table is partitioned by
-    ``load_id`` (the batch id) and each batch overwrites only its own partition, so a replayed
-    batch after a crash leaves no duplicates.
+    ``load_id`` (the batch id) and each batch overwrites only its own partition (a static
+    partition insert), so a replayed batch after a crash leaves no duplicates.
     """
     fields = [T.StructField(f"c{i}", T.StringType()) for i in range(n_columns)]
     schema = T.StructType(fields + [T.StructField("_corrupt_record", T.StringType())])
@@ -103,9 +103,15 @@ def auto_copy(
                 .parquet(rejects)
             )
             good = checked.join(bad_files.select("file"), "file", "left_anti").drop("file", "bad_reason")
-            good.withColumn("load_id", F.lit(batch_id).cast("bigint")).write.option(
-                "partitionOverwriteMode", "dynamic"
-            ).insertInto(table, overwrite=True)
+            # A static partition spec replaces exactly this batch's partition, whatever the
+            # session's overwrite mode, so a replayed batch cannot duplicate or erase rows.
+            view = f"__auto_copy_{abs(hash((table, checkpoint)))}"
+            good.createOrReplaceTempView(view)
+            batch.sparkSession.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION (load_id = {int(batch_id)}) "
+                f"SELECT {', '.join(f'`{c}`' for c in good.columns)} FROM {view}"
+            )
+            batch.sparkSession.catalog.dropTempView(view)
         finally:
             checked.unpersist()
 
