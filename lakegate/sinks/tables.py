@@ -98,13 +98,14 @@ def copy_into(spark: SparkSession, table: str, paths: str | Sequence[str]) -> in
 
     The files are validated first; if any row of any file is bad, nothing is inserted and
     :class:`BadLoadError` names each failing file with the line of its first bad record (the
-    record position plus the header; a quoted field spanning lines counts once). Returns the
-    rows added.
+    record position plus the header; a quoted field spanning lines counts once). The files are
+    read twice (check, then insert) rather than cached. Returns the rows added.
     """
     n = len(_target_columns(spark, table))
-    checked = validate_load(spark, read_load_files(spark, paths, n), table).cache()
-    try:
-        is_bad = F.col("bad_reason").isNotNull()
+    checked = validate_load(spark, read_load_files(spark, paths, n), table)
+    is_bad = F.col("bad_reason").isNotNull()
+    total, bad_total = checked.agg(F.count(F.lit(1)), F.count_if(is_bad)).first()
+    if bad_total:
         bad = (
             checked.groupBy("file")
             .agg(
@@ -117,17 +118,10 @@ def copy_into(spark: SparkSession, table: str, paths: str | Sequence[str]) -> in
             .limit(20)
             .collect()
         )
-        if bad:
-            detail = "; ".join(
-                f"{r['file']} line {r['line']}: {r['reason']} ({r['bad_rows']} bad row(s))" for r in bad
-            )
-            raise BadLoadError(f"load into {table} rejected: {detail}")
-        good = checked.drop("file", "bad_reason", "__rid")
-        added = good.count()
-        table_insert(good, table)
-        return added
-    finally:
-        checked.unpersist()
+        detail = "; ".join(f"{r['file']} line {r['line']}: {r['reason']} ({r['bad_rows']} bad row(s))" for r in bad)
+        raise BadLoadError(f"load into {table} rejected: {detail}")
+    table_insert(checked.drop("file", "bad_reason", "__rid"), table)
+    return int(total)
 
 
 def unload(spark: SparkSession, sql: str, path: str, overwrite: bool = True, parallel: bool = False) -> None:
