@@ -133,7 +133,7 @@ def sample_pipeline(df: DataFrame, order_by: Sequence[Column], silver: str, gold
     """
     spark = df.sparkSession
     schema = df.schema
-    sample = df.orderBy(*order_by).limit(n)
+    sample = P.head_rows(df, n, order_by)
     ordered = sample.select(F.monotonically_increasing_id().alias("__seq"), "*")
     json_records_sink(
         ordered.select(*[F.date_format(c, JSON_TIMESTAMP).alias(c) if isinstance(schema[c].dataType, T.TimestampType) else F.col(c) for c in df.columns], "__seq"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakegate.operators import quality as Q
+from lakegate.operators.transforms import route
 from lakegate.session import run_folder
 from lakegate.sinks.writers import parquet_sink, report_sink
 from lakegate.sources.files import read_table
@@ -63,12 +64,10 @@ def quality_split_pipeline(
 
         verdicts = Q.row_verdicts(ev).select(*ev.base_columns, "rules_failed", "quality_result")
         expected = Q.eq(len(ev.base_columns) + 2)
-        quarantine = verdicts.where(F.col("quality_result") == Q.FAILED)
-        Q.require_column_count(quarantine, expected)
-        parquet_sink(quarantine, paths["quarantine"], mode="overwrite")
-        gold = verdicts.where(F.col("quality_result") == Q.PASSED)
-        Q.require_column_count(gold, expected)
-        parquet_sink(gold, paths["gold"], mode="overwrite")
+        groups = route(verdicts, {"quarantine": F.col("quality_result") == Q.FAILED}, default="gold")
+        for name in ("quarantine", "gold"):
+            Q.require_column_count(groups[name], expected)
+            parquet_sink(groups[name], paths[name], mode="overwrite")
     finally:
         ev.prepared.unpersist()
     return paths
