@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 
 def parse_json_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it parses as a JSON object; null for anything else."""
-    v = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """VARIANT of ``text`` when it parses as a JSON object; null for anything else.
+
+    Valid JSON whose first non-blank character is ``{`` is an object, so a prefix test plus a
+    successful parse decides it without computing the value's schema.
+    """
+    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
 
 
 def json_variant(v: Column, path: str) -> Column:
