@@ -360,7 +360,9 @@ def order_violations(v: Column, items: Column) -> Column:
     ``street``, ``city``, ``state`` and ``zipCode`` are strings. JSON null counts as present
     with the wrong type; numbers written as text are wrong types.
     """
-    items_kind = json_kind(v, "$.items")
+    # The extracted array answers "is it an array" without merging the schemas of its items.
+    items_present = F.try_variant_get(v, F.lit("$.items"), "variant").isNotNull()
+    items_kind = F.when(items.isNotNull(), F.lit("array")).when(items_present, F.lit("other")).otherwise(F.lit("missing"))
 
     def element_codes(e: Column) -> Column:
         is_obj = json_kind(e) == "object"
