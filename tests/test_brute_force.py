@@ -127,3 +127,42 @@ def test_fanout_matches_python(spark, any_tables):
                           attrs.get("owner"), len(attrs)))
     got = {tuple(x) for x in EJ.upload_fanout(spark, any_tables).collect()}
     assert got == want and want
+
+
+def test_reminders_cover_every_trigger(spark, any_tables):
+    bus = pd.read_parquet(f"{any_tables}/bus_events.parquet").drop_duplicates("id")
+    sched = bus[bus.detail_type == "Scheduled Event"]
+    audiences = {"employees": len(EJ.DEFAULT_EMPLOYEES), "clients": len(EJ.DEFAULT_CLIENTS)}
+    want = {}
+    for r in sched.itertuples():
+        resources = list(r.resources) if r.resources is not None else []
+        trigger = resources[0] if resources else None
+        template = next((n for n, _a, _s in EJ.REMINDER_TEMPLATES if trigger is not None and n in trigger), None)
+        aud = {n: a for n, a, _s in EJ.REMINDER_TEMPLATES}.get(template)
+        weekday = pd.Timestamp(r.time).day_name()
+        want[r.id] = (template, audiences[aud] if aud else 1, weekday)
+    rows = EJ.reminder_notifications(spark, any_tables).collect()
+    got = {}
+    for r in rows:
+        t = got.setdefault(r.event_id, [r.template, 0, r.weekday])
+        t[1] += 1
+        assert (r.status == "rendered") == (r.template is not None)
+    assert {k: tuple(v) for k, v in got.items()} == want
+
+
+def test_quality_observations_flags_values_outside_their_history(spark, tables):
+    from lakegate.plans import quality_jobs as QJ
+
+    rows = QJ.quality_observations(spark, tables).toPandas().sort_values(["metric", "run"])
+    assert len(rows) > 0
+    for _metric, g in rows.groupby("metric"):
+        values = list(g.value)
+        for i, r in enumerate(g.itertuples()):
+            history = values[max(0, i - 7):i]
+            assert r.history_runs == len(history)
+            if len(history) >= 3:
+                inside = r.expected_low <= r.value <= r.expected_high
+                assert r.anomaly == (not inside)
+                assert r.expected_low <= min(history) and r.expected_high >= max(history)
+            else:
+                assert not r.anomaly
