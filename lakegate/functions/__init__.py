@@ -1,6 +1,7 @@
 """Column-expression helpers shared by the operators. All run inside the JVM (no Python UDFs)."""
 
 from lakegate.functions.json import (
+    bind,
     json_kind,
     json_number,
     json_string,
