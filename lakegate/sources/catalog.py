@@ -52,7 +52,7 @@ def crawl_table(
     # Schema probes read only the first line (single-line mode); the table keeps ``opts``.
     probe_opts = {**opts, "multiLine": "false"} if fmt == "csv" else opts
     probe = spark.read.format(fmt).options(**probe_opts).load(path)
-    partition_cols = _partition_columns(spark, path, fmt, probe_opts, probe.columns)
+    partition_cols = _partition_columns(probe)
     fields = []
     for field in probe.schema.fields:
         dtype = T.StringType() if (fmt == "csv" or field.name in partition_cols) else field.dataType
@@ -72,11 +72,14 @@ def crawl_table(
     return name
 
 
-def _partition_columns(spark: SparkSession, path: str, fmt: str, opts: dict[str, str], columns: list[str]) -> list[str]:
-    """Names of partition columns Spark discovers from ``key=value`` folders under ``path``."""
-    files_only = spark.read.format(fmt).options(**opts).option("recursiveFileLookup", True).load(path)
-    data_cols = set(files_only.columns)
-    return [c for c in columns if c not in data_cols]
+def _partition_columns(probe: DataFrame) -> list[str]:
+    """Partition columns of a probe read: its columns named by ``key=value`` folders.
+
+    The probe's file index already holds the listing, so this reads no data.
+    """
+    files = probe.inputFiles()
+    keys = set(re.findall(r"/([^/=]+)=[^/]*(?=/)", files[0])) if files else set()
+    return [c for c in probe.columns if c in keys]
 
 
 def catalog_snapshot(spark: SparkSession, database: str) -> DataFrame:
