@@ -354,7 +354,7 @@ def order_violations(v: Column, items: Column) -> Column:
 
     ``v`` is the body parsed as a VARIANT object (null when the text is not a JSON object) and
     ``items`` its ``items`` field as ``array<variant>``; pass columns, so the text is parsed
-    once per row. Contract: required ``items`` array of objects with a string ``productId``,
+    once per row. Payload rules: required ``items`` array of objects with a string ``productId``,
     an integer ``quantity`` of at least 1 and a number ``price`` of at least 0; a required
     number ``totalAmount`` of at least 0; an optional ``shippingAddress`` object whose present
     ``street``, ``city``, ``state`` and ``zipCode`` are strings. JSON null counts as present
