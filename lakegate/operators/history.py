@@ -167,7 +167,7 @@ def write_index(index: DataFrame, path: str, index_keys: Sequence[str], partitio
     (
         index.repartitionByRange(n, *index_keys)
         .sortWithinPartitions(*index_keys)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .parquet(path)
     )
 

@@ -66,7 +66,7 @@ def log_retention(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     days = L.retention_days(F.col("log_group"), LOG_RETENTION_RULES, LOG_RETENTION_DEFAULT_DAYS)
     marked = L.expire_rows(logs.withColumn("retention_days", days), "ts", AS_OF, F.col("retention_days"))
     target = out_dir or f"{run_folder(spark, 'log_retention')}/retained_logs"
-    parquet_sink(marked.where("kept").drop("kept", "retention_days"), target, mode="overwrite", partition_by=["log_group"])
+    parquet_sink(marked.where("kept").drop("kept", "retention_days"), target, mode="errorifexists", partition_by=["log_group"])
     return L.retention_report(marked)
 
 

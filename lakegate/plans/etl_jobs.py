@@ -23,7 +23,10 @@ from lakegate.sources.files import read_table
 
 
 def bronze_to_silver_reload(spark: SparkSession, database: str, table: str, silver: str) -> DataFrame:
-    """Reload every landed file through the catalog table and overwrite the silver Parquet copy."""
+    """Reload every landed file through the catalog table and overwrite the silver Parquet copy.
+
+    Replacing ``silver`` is this job's purpose: earlier runs' files there are removed.
+    """
     spark.catalog.refreshTable(f"{S.safe_identifier(database)}.{S.safe_identifier(table)}")
     df = S.catalog_scan(spark, database, table)
     parquet_sink(df, silver, mode="overwrite")
@@ -79,7 +82,7 @@ def remap_pipeline(
 ) -> DataFrame:
     """Catalog table to renamed and retyped CSV part files; returns the files read back."""
     df = apply_text_mapping(S.catalog_scan(spark, database, table), mapping)
-    csv_sink(df, target, mode="overwrite")
+    csv_sink(df, target)
     return (
         spark.read.schema(mapping_schema(mapping))
         .option("header", True)
@@ -111,9 +114,9 @@ def cleanse_count_pipeline(raw: DataFrame, staging: str, gold: str, key: str = "
     """Drop null keys, trim spaces from text, stage as Parquet, then count per category into gold."""
     spark = raw.sparkSession
     cleaned = P.trim_all(P.drop_null_keys(raw, [key]))
-    parquet_sink(cleaned, staging, mode="overwrite")
+    parquet_sink(cleaned, staging, mode="errorifexists")
     counts = P.count_by(spark.read.parquet(staging), category)
-    parquet_sink(counts, gold, mode="overwrite")
+    parquet_sink(counts, gold, mode="errorifexists")
     return spark.read.parquet(gold)
 
 

@@ -67,7 +67,7 @@ def quality_split_pipeline(
         groups = route(verdicts, {"quarantine": F.col("quality_result") == Q.FAILED}, default="gold")
         for name in ("quarantine", "gold"):
             Q.require_column_count(groups[name], expected)
-            parquet_sink(groups[name], paths[name], mode="overwrite")
+            parquet_sink(groups[name], paths[name], mode="errorifexists")
     finally:
         ev.prepared.unpersist()
     return paths

@@ -26,7 +26,7 @@ def parquet_sink(
     writer.parquet(path)
 
 
-def csv_sink(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
+def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
     """Write CSV part files with a header, keeping leading and trailing spaces.
 
     Empty strings are written quoted so they stay distinguishable from nulls in the file,
@@ -57,7 +57,7 @@ def json_records_sink(
     path: str,
     order_by: Sequence[str] = (),
     as_array: bool = True,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     columns: Sequence[str] | None = None,
 ) -> None:
     """Write rows as JSON, keeping null fields.
