@@ -94,26 +94,32 @@ class Condition:
 
 
 def eq(v: float) -> Condition:
+    """Condition: the metric equals ``v``."""
     return Condition("eq", v)
 
 
 def gt(v: float) -> Condition:
+    """Condition: the metric is greater than ``v``."""
     return Condition("gt", v)
 
 
 def ge(v: float) -> Condition:
+    """Condition: the metric is at least ``v``."""
     return Condition("ge", v)
 
 
 def lt(v: float) -> Condition:
+    """Condition: the metric is less than ``v``."""
     return Condition("lt", v)
 
 
 def le(v: float) -> Condition:
+    """Condition: the metric is at most ``v``."""
     return Condition("le", v)
 
 
 def between(lo: float, hi: float, inclusive: bool = False) -> Condition:
+    """Condition: the metric lies between ``lo`` and ``hi``, ends excluded unless ``inclusive``."""
     return Condition("between", lo, hi, inclusive)
 
 
@@ -693,6 +699,7 @@ def require_column_count(df: DataFrame, cond: Condition) -> None:
 
 
 def eval_condition(cond: Condition, value: float | None) -> bool:
+    """Evaluate a condition on a Python number (for checks made on the driver, such as column counts); null fails."""
     if value is None:
         return False
     if cond.op == "eq":

@@ -23,34 +23,42 @@ def access_log_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def api_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly requests, 4xx and 5xx counts and the 5xx rate per log group and resource path."""
     return L.error_rates(_requests(spark, tables_dir))
 
 
 def api_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p95 and p99 latency per resource path and day (values that occur in the group)."""
     return L.latency_quantiles(_requests(spark, tables_dir))
 
 
 def api_distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and distinct client addresses per API key and day."""
     return L.distinct_clients(_requests(spark, tables_dir))
 
 
 def api_top_keys_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest API keys of each day, ranked without gaps (ties to the smaller key)."""
     return L.top_keys_daily(_requests(spark, tables_dir))
 
 
 def unknown_key_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests made with keys that are not registered or are disabled, with first and last sighting."""
     return L.unknown_key_requests(_requests(spark, tables_dir), read_table(spark, tables_dir, "api_keys"))
 
 
 def api_quota_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per key and calendar month against the key's plan quota, with the overage."""
     return L.quota_usage(_requests(spark, tables_dir), read_table(spark, tables_dir, "api_keys"))
 
 
 def api_rate_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-second buckets in which a key, or a premium key on its throttled route, exceeded its rate."""
     return L.rate_breaches(_requests(spark, tables_dir), read_table(spark, tables_dir, "api_keys"))
 
 
 def late_log_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log group and day: lines, lines ingested more than five minutes late, and the worst delay."""
     return L.late_arrivals(read_table(spark, tables_dir, "log_events"))
 
 

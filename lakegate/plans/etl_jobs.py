@@ -70,6 +70,7 @@ def apply_text_mapping(df: DataFrame, mapping: Sequence[tuple[str, str, str, str
 
 
 def mapping_schema(mapping: Sequence[tuple[str, str, str, str]]) -> T.StructType:
+    """The Spark schema of a mapping's target columns (used to read exported files back)."""
     return T.StructType([T.StructField(dst, T._parse_datatype_string(dst_type)) for _s, _st, dst, dst_type in mapping])
 
 
@@ -121,6 +122,7 @@ def cleanse_count_pipeline(raw: DataFrame, staging: str, gold: str, key: str = "
 
 
 def sales_cleanse_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed sales cleaned into staging (null ids dropped, spaces trimmed), counted per category into gold."""
     root = run_folder(spark, "sales_cleanse_count")
     return cleanse_count_pipeline(read_table(spark, tables_dir, "bronze_sales"), f"{root}/staging", f"{root}/gold")
 
@@ -139,21 +141,21 @@ def sample_pipeline(df: DataFrame, order_by: Sequence[Column], silver: str, gold
     sample = P.head_rows(df, n, order_by)
     ordered = sample.select(F.monotonically_increasing_id().alias("__seq"), "*")
     json_records_sink(
-        ordered.select(*[F.date_format(c, JSON_TIMESTAMP).alias(c) if isinstance(schema[c].dataType, T.TimestampType) else F.col(c) for c in df.columns], "__seq"),
-        silver,
-        order_by=["__seq"],
-        as_array=True,
-        columns=list(df.columns),
+        ordered.select(*_json_columns(schema), "__seq"), silver, order_by=["__seq"], as_array=True, columns=list(df.columns)
     )
     silver_rows = _read_json_array(spark, silver, schema)
-    json_records_sink(
-        silver_rows.select(*[F.date_format(c, JSON_TIMESTAMP).alias(c) if isinstance(schema[c].dataType, T.TimestampType) else F.col(c) for c in df.columns]),
-        gold,
-        as_array=True,
-    )
+    json_records_sink(silver_rows.select(*_json_columns(schema)), gold, as_array=True)
     return _read_json_array(spark, gold, schema)
 
 
+def _json_columns(schema: T.StructType) -> list[Column]:
+    """Columns as written to JSON: timestamps with microseconds and offset, others unchanged."""
+    return [
+        F.date_format(f.name, JSON_TIMESTAMP).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
+        for f in schema.fields
+    ]
+
+
 def _read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).option("multiLine", True).option("timestampFormat", JSON_TIMESTAMP).json(path)
 

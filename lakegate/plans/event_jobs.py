@@ -42,6 +42,7 @@ OBJECT_ROUTES = [
 
 
 def route_object_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every object-store event record with each notification target whose name, prefix and suffix rules match."""
     routed = E.route_object_events(_records(spark, tables_dir), OBJECT_ROUTES)
     return routed.select("message_id", "record_index", "event_name", "bucket", "object_key", "route")
 
@@ -81,6 +82,7 @@ def fanout_pipeline(notifications: DataFrame, metadata: DataFrame, policies=FANO
 
 
 def upload_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Object-created records turned into enriched messages, filtered for the upload subscriber and unwrapped."""
     return fanout_pipeline(spread(read_table(spark, tables_dir, "object_notifications")), read_table(spark, tables_dir, "object_metadata"))
 
 
@@ -311,6 +313,7 @@ def reminder_notifications_for(
 
 
 def reminder_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rendered reminders for every scheduled trigger on the bus, or a no-template row."""
     triggers = _bus(spark, tables_dir).where(F.col("detail_type") == "Scheduled Event").select(
         F.col("id").alias("event_id"),
         F.try_element_at(F.col("resources"), F.lit(1)).alias("trigger"),
@@ -325,6 +328,7 @@ def reminder_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_payload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order request with its sorted violation codes against the order payload rules."""
     return E.validate_payloads(spread(read_table(spark, tables_dir, "order_requests"))).select("request_id", "valid", "violations")
 
 
@@ -333,6 +337,7 @@ def _valid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_item_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One line per item of every valid order request, ready for sales tables."""
     return E.order_lines(_valid_orders(spark, tables_dir))
 
 
@@ -347,6 +352,7 @@ def order_product_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def admit_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each received queue message labelled oversized, expired, delayed or ready under the queue settings."""
     labelled = E.admit_messages(read_table(spark, tables_dir, "queue_messages"))
     return labelled.select("message_id", "receive_count", "received_at", "label")
 
@@ -494,6 +500,7 @@ def topic_retention_report(records: DataFrame, as_of: str, retention_seconds: in
 
 
 def topic_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: records kept and expired under the 7-day retention, and the first readable offset."""
     return topic_retention_report(read_table(spark, tables_dir, "topic_records"), TOPIC_AS_OF, TOPIC_RETENTION_SECONDS)
 
 

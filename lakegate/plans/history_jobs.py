@@ -21,14 +21,17 @@ def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def item_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current item per partition and sort key; items last removed are left out."""
     return H.latest_state(_changes(spark, tables_dir), ITEM_KEYS).select(*ITEM_COLUMNS)
 
 
 def item_state_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The item table as it stood at 2026-04-15T00:00:00Z, inclusive."""
     return H.state_as_of(_changes(spark, tables_dir), ITEM_KEYS, "2026-04-15T00:00:00Z").select(*ITEM_COLUMNS)
 
 
 def item_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct change with its new image and the previous change's image (old image)."""
     feed = H.change_feed(_changes(spark, tables_dir), ITEM_KEYS, ITEM_ATTRIBUTES)
     return feed.select("pk", "sk", "seq", "ts", "event_name", "new_status", "new_amount", "old_status", "old_amount")
 
@@ -57,6 +60,7 @@ def item_local_index(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def expire_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current items whose own expiry (epoch seconds) has not passed as of 2026-05-01."""
     items = H.latest_state(_changes(spark, tables_dir), ITEM_KEYS)
     return H.unexpired(items, "2026-05-01T00:00:00Z").select("pk", "sk", "seq", "ttl")
 
@@ -66,19 +70,23 @@ def _primary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lifecycle_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Target tier or expiry for every current object version by age under the lifecycle rule."""
     return H.lifecycle_plan(_primary(spark, tables_dir), INVENTORY_AS_OF)
 
 
 def noncurrent_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Superseded versions that stopped being current at least 90 days ago."""
     return H.noncurrent_versions(_primary(spark, tables_dir), INVENTORY_AS_OF, days=90)
 
 
 def keep_last_tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions to expire: all but the newest ten v-tagged per object, then untagged ones older than a day."""
     versions = _primary(spark, tables_dir).where(~F.col("is_delete_marker"))
     return H.keep_last_tagged(versions, INVENTORY_AS_OF)
 
 
 def replication_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Primary versions missing at the replica, flagged when past the 15-minute target."""
     inventory = read_table(spark, tables_dir, "object_versions")
     source = inventory.where((F.col("site") == "primary") & ~F.col("is_delete_marker"))
     replica = inventory.where(F.col("site") == "replica")
@@ -86,10 +94,12 @@ def replication_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def storage_class_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions and bytes under logs/ per storage class and age band."""
     return H.storage_summary(_primary(spark, tables_dir), "logs/", INVENTORY_AS_OF)
 
 
 def storage_growth_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions and bytes added per bucket, top-level prefix and month."""
     return H.storage_growth(_primary(spark, tables_dir))
 
 

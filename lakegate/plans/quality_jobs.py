@@ -278,6 +278,7 @@ SALES_CATEGORIES = ["Electronics", "Home", "Garden", "Toys", "Books", "Grocery",
 
 
 def sales_checks() -> list[Q.Check]:
+    """The warning-level sales check: unique ids, complete and known categories, non-negative amounts."""
     return [
         Q.Check(
             name="sales check",
