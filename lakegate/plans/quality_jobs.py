@@ -304,7 +304,7 @@ def verification_pipeline(df: DataFrame, checks: Sequence[Q.Check], report_path:
 
 
 def sales_verification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sales check report; the Pass/Fail verdict is returned by :func:`verification_pipeline`."""
+    """The sales check report (one row per constraint); `verification_pipeline` also returns Pass or Fail."""
     sales = read_table(spark, tables_dir, "bronze_sales")
     report, _verdict = verification_pipeline(sales, sales_checks(), f"{run_folder(spark, 'sales_verification')}/validation")
     return report
