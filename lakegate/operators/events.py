@@ -444,7 +444,11 @@ def fetch_objects(requests: DataFrame, objects: DataFrame, suffix: str = " works
     ``result`` is the object's UTF-8 text plus ``suffix``, else ``error`` names key and bucket.
     """
     decoded = requests.withColumn("object_key", decode_object_key(F.col("object")))
-    store = objects.select(F.col("bucket").alias("__b"), F.col("object_key").alias("__k"), "content")
+    # Keep only requested objects before the join, so unrequested bodies never move.
+    wanted = decoded.select(F.col("bucket").alias("__b"), F.col("object_key").alias("__k")).distinct()
+    store = objects.select(F.col("bucket").alias("__b"), F.col("object_key").alias("__k"), "content").join(
+        wanted, ["__b", "__k"], "left_semi"
+    )
     joined = decoded.join(store, (F.col("bucket") == F.col("__b")) & (F.col("object_key") == F.col("__k")), "left")
     found = F.col("__k").isNotNull()
     return joined.select(
