@@ -4,7 +4,7 @@ A block is cut into lanes, stretches of consecutive ids that are coded side by s
 each lane codes one id under the block's shared model, and then the model learns from all of them.
 The model predicts an id from the two ids before it (order 2), from the one before (order 1), and
 from how often each id occurred (order 0). Adaptive weights, kept per confidence of the first two
-predictions, mix the three orders into the intervals of a carry-less range coder.
+predictions, mix the three orders into one interval of a carry-less range coder.
 """
 
 from __future__ import annotations
@@ -16,45 +16,84 @@ import numpy as np
 
 HEADER = struct.Struct("<4sIIIII")  # mark, ids, lanes, alphabet, words, checksum of ids
 MARK = b"IDR1"
-STEPS = 160  # ids in a lane, about
+LARGEST_ID = (1 << 18) - 1
+STEPS = 224  # ids in a lane, about
 SLOTS = 1 << 17  # order-2 contexts share so many slots
-RENEW = 8  # steps between renewals of the order-0 intervals
+RENEW = 16  # steps between renewals of the order-0 intervals
+MIX_BITS = 12
 U = np.uint64
 SHIFT, TOP, LEAST = U(16), U(1 << 48), U(1 << 32)
 
 
 class _Model:
-    """Predictions and mixing weights; encoder and decoder drive it through the same steps."""
+    """Predictions and mixing weights; encoder and decoder drive it through the same steps.
 
-    def __init__(self, alphabet: int):
-        self.guess1, self.sure1 = np.zeros(alphabet, np.int32), np.zeros(alphabet, np.int8)
-        self.guess2, self.sure2 = np.zeros(SLOTS, np.int32), np.zeros(SLOTS, np.int8)
-        self.weights = np.tile(np.array([4, 2, 8], np.int64), (32, 1))
-        self.counts, self.age = np.ones(alphabet, np.int64), 0
-        self.ends = np.arange(alphabet + 1, dtype=np.uint64)
-        self._sum()
+    A prediction is one integer: four times the expected id, plus its confidence from 0 to 3.
+    """
 
-    def _sum(self) -> None:
-        self.bounds = np.concatenate([np.zeros((32, 1), np.int64), self.weights.cumsum(axis=1)], axis=1).astype(np.uint64).ravel()
+    def __init__(self, alphabet: int, reads: bool):
+        self.after_one, self.after_two = np.zeros(alphabet, np.int64), np.zeros(SLOTS, np.int64)
+        self.weights = np.tile(np.array([4, 2, 8], np.int64), (32, 1))
+        self.counts, self.age, self.reads = np.ones(alphabet, np.int64), 0, reads
+        self.bits = max(19, alphabet.bit_length() + 2)
+        self.total_bits = U(MIX_BITS + self.bits)
+        self.ends = np.zeros(alphabet + 1, np.int64)
+        self._mix()
+        self._renew()
+
+    def _mix(self) -> None:
+        """Intervals of the three outcomes per context: order 2 is right, order 1 is right, neither."""
+        ends = np.zeros((32, 4), np.int64)
+        np.cumsum(self.weights, axis=1, out=ends[:, 1:])
+        self.bounds = (ends * ((1 << MIX_BITS) - 3) // ends[:, 3:] + np.arange(4)).ravel()
+
+    def _renew(self) -> None:
+        np.cumsum(self.counts, out=self.ends[1:])
+        scale = ((1 << self.bits) - len(self.counts)) / self.ends[-1]
+        self.ends = (self.ends * scale).astype(np.int64) + np.arange(len(self.ends))
+        self.ends[-1] = 1 << self.bits
+        if self.reads:
+            self.at = np.repeat(np.arange(len(self.counts), dtype=np.int32), np.diff(self.ends))
 
     def predict(self, before: np.ndarray, last: np.ndarray) -> None:
-        self.last, self.slot = last, (before * 40503 + last * 30011) % SLOTS
-        self.first, self.second = self.guess2[self.slot], self.guess1[last]
-        self.context = (self.sure2[self.slot] * 4 + self.sure1[last]) * 2 + (self.first == self.second)
+        self.last, self.slot = last, (before * 40503 + last * 30011) & (SLOTS - 1)
+        self.two, self.one = self.after_two[self.slot], self.after_one[last]
+        self.first, self.second = self.two >> 2, self.one >> 2
+        self.context = ((self.two & 3) * 8 + (self.one & 3) * 2 + (self.first == self.second)) * 4
 
     def learn(self, ids: np.ndarray, outcome: np.ndarray, escaped: np.ndarray) -> None:
-        self.weights += 2 * np.bincount(self.context * 3 + outcome, minlength=96).reshape(32, 3)
-        if self.weights.max() > 1 << 18:
-            self.weights = self.weights // 2 + 1
-        self._sum()
-        for guess, sure, at, said in ((self.guess2, self.sure2, self.slot, self.first), (self.guess1, self.sure1, self.last, self.second)):
-            right, trust = said == ids, sure[at]
-            guess[at] = np.where(trust == 0, ids, said)
-            sure[at] = np.where(right, np.minimum(trust + 1, 3), np.maximum(trust - 1, 0))
-        np.add.at(self.counts, ids[escaped], 24)
+        self.weights += 2 * np.bincount(self.context + outcome, minlength=128).reshape(32, 4)[:, :3]
+        if self.age % 4 == 0:
+            self._mix()
+        fresh = ids << 2
+        for table, at, held, said in ((self.after_two, self.slot, self.two, self.first), (self.after_one, self.last, self.one, self.second)):
+            trust = held & 3
+            table[at] = np.where(said == ids, held + (trust < 3), np.where(trust > 0, held - 1, fresh))
+        np.add.at(self.counts, escaped, 24)
         self.age += 1
-        if self.age % RENEW == 0 or self.age < RENEW:
-            np.cumsum(self.counts, out=self.ends[1:].view(np.int64))
+        if self.age % RENEW == 0 or self.age in (1, 2, 4, 8):
+            self._renew()
+
+
+class _Lanes:
+    """The coder's interval in every lane."""
+
+    def __init__(self, n: int):
+        self.low, self.span = np.zeros(n, np.uint64), np.full(n, ~U(0))
+
+    def narrow(self, part: np.ndarray, start: np.ndarray, size: np.ndarray):
+        """Shrink to [start, start + size) of parts; yields lanes and bases while their top is settled."""
+        self.low += part * start.view(np.uint64)
+        np.multiply(part, size.view(np.uint64), out=self.span)
+        lanes = np.flatnonzero(((self.low ^ (self.low + self.span)) < TOP) | (self.span < LEAST))
+        base, width = self.low[lanes], self.span[lanes]
+        while len(lanes):
+            width = np.where((base ^ (base + width)) < TOP, width, (~base + U(1)) & (LEAST - U(1)))
+            yield lanes, base
+            base, width = base << SHIFT, width << SHIFT
+            self.low[lanes], self.span[lanes] = base, width
+            more = np.flatnonzero(((base ^ (base + width)) < TOP) | (width < LEAST))
+            lanes, base, width = lanes[more], base[more], width[more]
 
 
 def _lanes(n_ids: int) -> tuple[int, int]:
@@ -64,115 +103,89 @@ def _lanes(n_ids: int) -> tuple[int, int]:
 
 
 def encode_block(ids: np.ndarray) -> bytes:
-    """One self-contained block of ids (0 or more, each below 2**31)."""
-    ids = np.ascontiguousarray(ids, np.int32)
+    """One self-contained block of ids (any number, each from 0 to LARGEST_ID)."""
+    ids = np.ascontiguousarray(ids, "<i4")
     if not len(ids):
         return HEADER.pack(MARK, 0, 0, 0, 0, 0)
+    if ids.min() < 0 or ids.max() > LARGEST_ID:
+        raise ValueError(f"ids must lie between 0 and {LARGEST_ID}")
     n_lanes, length = _lanes(len(ids))
-    steps = np.zeros(n_lanes * length, np.int32)
+    steps = np.zeros(n_lanes * length, np.int64)
     steps[: len(ids)] = ids
     steps = np.ascontiguousarray(steps.reshape(n_lanes, length).T)
     alphabet = int(ids.max()) + 1
-    model, low, span = _Model(alphabet), np.zeros(n_lanes, np.uint64), np.full(n_lanes, ~U(0))
+    model, lanes = _Model(alphabet, reads=False), _Lanes(n_lanes)
     written: list[tuple[np.ndarray, np.ndarray]] = []
-    every = np.arange(n_lanes, dtype=np.int32)
-
-    def narrow(lanes, start, size, total) -> None:
-        part = span[lanes] // total
-        base, width = low[lanes] + part * start, part * size
-        low[lanes], span[lanes] = base, width
-        due = np.flatnonzero(((base ^ (base + width)) < TOP) | (width < LEAST))
-        lanes = every[due] if isinstance(lanes, slice) else lanes[due]
-        while len(lanes):
-            base, width = low[lanes], span[lanes]
-            width = np.where((base ^ (base + width)) < TOP, width, (~base + U(1)) & (LEAST - U(1)))
-            written.append((lanes, (base >> U(48)).astype(np.uint16)))
-            base, width = base << SHIFT, width << SHIFT
-            low[lanes], span[lanes] = base, width
-            lanes = lanes[((base ^ (base + width)) < TOP) | (width < LEAST)]
-
-    before = last = np.zeros(n_lanes, np.int32)
+    before = last = np.zeros(n_lanes, np.int64)
     for now in steps:
         model.predict(before, last)
         outcome = np.where(now == model.first, 0, np.where(now == model.second, 1, 2))
-        at = model.context * 4 + outcome
+        at = model.context + outcome
         start = model.bounds[at]
-        narrow(slice(None), start, model.bounds[at + 1] - start, model.bounds[model.context * 4 + 3])
+        size = (model.bounds[at + 1] - start) << model.bits
+        start <<= model.bits
         escaped = np.flatnonzero(outcome == 2)
         said = now[escaped]
-        start = model.ends[said]
-        narrow(every[escaped], start, model.ends[said + 1] - start, model.ends[-1])
-        model.learn(now, outcome, escaped)
+        share, first = size[escaped] >> model.bits, model.ends[said]
+        start[escaped] += share * first
+        size[escaped] = share * (model.ends[said + 1] - first)
+        for settled, base in lanes.narrow(lanes.span >> model.total_bits, start, size):
+            written.append((settled, (base >> U(48)).astype(np.uint16)))
+        model.learn(now, outcome, said)
         before, last = last, now
-    rest = (low + (LEAST - U(1))) & ~(LEAST - U(1))
+    rest, every = (lanes.low + (LEAST - U(1))) & ~(LEAST - U(1)), np.arange(n_lanes)
     written += [(every, (rest >> U(48)).astype(np.uint16)), (every, (rest >> U(32)).astype(np.uint16))]
-    lanes, words = (np.concatenate(x) for x in zip(*written, strict=True))
-    words = words[np.argsort(lanes.astype(np.uint16) if n_lanes < 1 << 16 else lanes, kind="stable")]
-    sizes = np.bincount(lanes, minlength=n_lanes).astype("<u4")
-    head = HEADER.pack(MARK, len(ids), n_lanes, alphabet, len(words), zlib.crc32(ids.astype("<u4")))
+    places, words = (np.concatenate(x) for x in zip(*written, strict=True))
+    words = words[np.argsort(places.astype(np.uint16) if n_lanes < 1 << 16 else places, kind="stable")]
+    sizes = np.bincount(places, minlength=n_lanes).astype("<u4")
+    head = HEADER.pack(MARK, len(ids), n_lanes, alphabet, len(words), zlib.crc32(ids))
     return head + sizes.tobytes() + words.astype("<u2").tobytes()
 
 
 def decode_block(block: bytes) -> np.ndarray:
     """The ids of a block; raises ValueError where the block is damaged."""
-    mark, n_ids, n_lanes, alphabet, n_words, checksum = HEADER.unpack_from(block)
+    mark, n_ids, n_lanes, alphabet, n_words, checksum = HEADER.unpack_from(block.ljust(HEADER.size, b"\0"))
     if mark != MARK or len(block) != HEADER.size + 4 * n_lanes + 2 * n_words:
         raise ValueError("not a block of token ids")
     if not n_ids:
         return np.empty(0, np.int32)
     length = _lanes(n_ids)[1]
     sizes = np.frombuffer(block, "<u4", n_lanes, HEADER.size).astype(np.int64)
-    words = np.concatenate([np.frombuffer(block, "<u2", n_words, HEADER.size + 4 * n_lanes), np.zeros(4, np.uint16)]).astype(np.uint64)
-    ends = np.cumsum(sizes)
-    at = ends - sizes
-    model, low, span = _Model(alphabet), np.zeros(n_lanes, np.uint64), np.full(n_lanes, ~U(0))
-    code = np.zeros(n_lanes, np.uint64)
-    every = np.arange(n_lanes, dtype=np.int32)
-
-    def read(lanes) -> np.ndarray:
-        place = at[lanes]
-        word = np.where(place < ends[lanes], words[np.minimum(place, n_words)], U(0))
-        at[lanes] = place + 1
-        return word
-
+    # A lane may look a few words beyond its own end; what stands there does not matter.
+    words = np.zeros(n_words + 8 * length, np.uint64)
+    words[:n_words] = np.frombuffer(block, "<u2", n_words, HEADER.size + 4 * n_lanes)
+    at = np.cumsum(sizes) - sizes
+    model, lanes, code = _Model(alphabet, reads=True), _Lanes(n_lanes), np.zeros(n_lanes, np.uint64)
     for _ in range(4):
-        code = (code << SHIFT) | read(every)
-
-    def narrow(lanes, part, start, size) -> None:
-        base, width = low[lanes] + part * start, part * size
-        low[lanes], span[lanes] = base, width
-        due = np.flatnonzero(((base ^ (base + width)) < TOP) | (width < LEAST))
-        lanes = every[due] if isinstance(lanes, slice) else lanes[due]
-        while len(lanes):
-            base, width = low[lanes], span[lanes]
-            width = np.where((base ^ (base + width)) < TOP, width, (~base + U(1)) & (LEAST - U(1)))
-            code[lanes] = (code[lanes] << SHIFT) | read(lanes)
-            base, width = base << SHIFT, width << SHIFT
-            low[lanes], span[lanes] = base, width
-            lanes = lanes[((base ^ (base + width)) < TOP) | (width < LEAST)]
-
-    steps = np.empty((length, n_lanes), np.int32)
-    before = last = np.zeros(n_lanes, np.int32)
+        code = (code << SHIFT) | words[at]
+        at += 1
+    steps = np.empty((length, n_lanes), np.int64)
+    before = last = np.zeros(n_lanes, np.int64)
     for now in steps:
         model.predict(before, last)
-        first = model.context * 4
-        part = span // model.bounds[first + 3]
-        value = (code - low) // part
-        outcome = (value >= model.bounds[first + 1]).astype(np.int64) + (value >= model.bounds[first + 2])
-        start = model.bounds[first + outcome]
-        narrow(slice(None), part, start, model.bounds[first + outcome + 1] - start)
-        now[:] = np.where(outcome == 0, model.first, model.second)
+        part = lanes.span >> model.total_bits
+        value = np.minimum((code - lanes.low) // part, (U(1) << model.total_bits) - U(1)).view(np.int64)
+        coarse = value >> model.bits
+        outcome = (coarse >= model.bounds[model.context + 1]).astype(np.int64) + (coarse >= model.bounds[model.context + 2])
+        where = model.context + outcome
+        start = model.bounds[where]
+        size = (model.bounds[where + 1] - start) << model.bits
+        start <<= model.bits
+        np.copyto(now, np.where(outcome == 0, model.first, model.second))
         escaped = np.flatnonzero(outcome == 2)
-        lanes = every[escaped]
-        part = span[lanes] // model.ends[-1]
-        value = np.minimum((code[lanes] - low[lanes]) // part, model.ends[-1] - U(1))
-        said = np.searchsorted(model.ends, value, side="right") - 1
+        share = size[escaped] >> model.bits
+        said = model.at[(value[escaped] - start[escaped]) // share].astype(np.int64)
         now[escaped] = said
-        start = model.ends[said]
-        narrow(lanes, part, start, model.ends[said + 1] - start)
-        model.learn(now, outcome, escaped)
+        first = model.ends[said]
+        start[escaped] += share * first
+        size[escaped] = share * (model.ends[said + 1] - first)
+        for settled, _ in lanes.narrow(part, start, size):
+            place = at[settled]
+            code[settled] = (code[settled] << SHIFT) | words[place]
+            at[settled] = place + 1
+        model.learn(now, outcome, said)
         before, last = last, now
-    ids = np.ascontiguousarray(steps.T).ravel()[:n_ids]
-    if zlib.crc32(ids.astype("<u4")) != checksum:
+    ids = steps.T.astype("<i4").ravel()[:n_ids]
+    if zlib.crc32(ids) != checksum:
         raise ValueError("the block's checksum does not match its ids")
     return ids

@@ -28,7 +28,7 @@ def byte_letters() -> dict[int, str]:
 class WordIds(dict):
     """Little-endian 32-bit ids by word (UTF-8 bytes without white space), found when missing."""
 
-    def __init__(self, path: str, most: int = 700_000):
+    def __init__(self, path: str, most: int = 1_500_000):
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
         settings["truncation"] = settings["padding"] = None
