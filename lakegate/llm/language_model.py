@@ -161,7 +161,7 @@ def learn_weights(level: np.ndarray, pair: np.ndarray, word: np.ndarray, even: f
         share = weights[level] * estimates
         share *= (count / share.sum(axis=1))[:, None]
         mass = np.stack([np.bincount(level, share[:, k], LEVELS) for k in range(3)], axis=1)
-        mass += weights.mean(axis=0) * 0.5  # levels seldom seen lean on the others
+        mass = mass + weights.mean(axis=0) * 0.5  # levels seldom seen lean on the others
         mass[0, 0] = 0
         weights = mass / mass.sum(axis=1, keepdims=True)
     return np.maximum(weights, 1e-9)
