@@ -12,13 +12,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+END_MARK = "end of the text"  # follows a JSON text where it is parsed, see parse_json_object
+
+
 def parse_json_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it parses as a JSON object; null for anything else.
+    """VARIANT of ``text`` when the whole of it is one JSON object; null for anything else.
 
-    Valid JSON whose first non-blank character is ``{`` is an object, so a prefix test plus a
-    successful parse decides it without computing the value's schema.
+    The parser stops after the first value, so the text is parsed as the first element of an
+    array with a marker behind it: text after the object, or a second object, moves or breaks
+    the marker. Valid JSON whose first non-blank character is ``{`` is an object.
     """
-    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    whole = lambda v: F.when(F.try_variant_get(v, F.lit("$[1]"), "string") == END_MARK, F.try_variant_get(v, F.lit("$[0]"), "variant"))
+    return F.when(text.rlike(r"^\s*\{"), bind(framed, whole))
 
 
 def json_variant(v: Column, path: str) -> Column:

@@ -66,11 +66,14 @@ def flatten_notifications(df: DataFrame, body: str = "body", keep: Sequence[str]
 
     Columns: ``keep``, ``record_index`` (0-based), ``event_name``, ``event_time``, ``bucket``,
     ``raw_key`` (as in the record, URL-encoded), ``object_key`` (decoded: ``+`` to space,
-    then ``%XX`` as UTF-8) and ``size``. Bodies that are not JSON, test events without
-    ``Records`` and empty ``Records`` give no rows.
+    then ``%XX`` as UTF-8), ``size`` and ``record`` (all its fields). Bodies that are not JSON as
+    a whole, test events without ``Records`` and empty ``Records`` give no rows.
     """
-    parsed = df.select(*keep, F.from_json(F.col(body), NOTIFICATION_SCHEMA).alias("__n"))
-    exploded = parsed.select(*keep, F.posexplode(F.col("__n.Records")).alias("record_index", "r"))
+    # The flag behind the body is only read when nothing else follows the body's own value.
+    framed = F.concat(F.lit('{"body":'), F.col(body), F.lit(',"whole":true}'))
+    schema = T.StructType([T.StructField("body", NOTIFICATION_SCHEMA), T.StructField("whole", T.BooleanType())])
+    records = bind(F.from_json(framed, schema), lambda n: F.when(n["whole"], n["body"]["Records"]))
+    exploded = df.select(*keep, F.posexplode(records).alias("record_index", "r"))
     return exploded.select(
         *keep,
         F.col("record_index").cast("int").alias("record_index"),
@@ -80,6 +83,7 @@ def flatten_notifications(df: DataFrame, body: str = "body", keep: Sequence[str]
         F.col("r.s3.object.key").alias("raw_key"),
         decode_object_key(F.col("r.s3.object.key")).alias("object_key"),
         F.col("r.s3.object.size").alias("size"),
+        F.col("r").alias("record"),
     )
 
 
@@ -217,6 +221,15 @@ def with_detail_variant(df: DataFrame, detail: str = "detail") -> DataFrame:
     return df if DETAIL_VARIANT in df.columns else df.withColumn(DETAIL_VARIANT, parse_json_object(F.col(detail)))
 
 
+def _envelope_matches(col: Column, allowed: Sequence[Any]) -> Column:
+    """Envelope fields are text columns: plain comparisons, which reach the file scan."""
+    cond = col.isin([value for value in allowed if isinstance(value, str)])
+    for value in allowed:
+        if isinstance(value, Mapping) and "prefix" in value:
+            cond = cond | col.startswith(value["prefix"])
+    return cond
+
+
 def _pattern_matcher(pattern: Mapping[str, Any]):
     """A one-argument function matching a VARIANT against ``pattern`` (for :func:`bind`)."""
 
@@ -239,9 +252,7 @@ def bus_event_pattern(
         if key == "detail":
             cond = cond & F.coalesce(bind(F.col(DETAIL_VARIANT), _pattern_matcher(expected)), F.lit(False))
             continue
-        col = F.col(columns.get(key, key))
-        kind = F.when(col.isNull(), F.lit("missing")).otherwise(F.lit("string"))
-        cond = cond & _leaf_predicate(kind, col, expected, None)
+        cond = cond & _envelope_matches(F.col(columns.get(key, key)), expected)
     return cond
 
 
@@ -315,15 +326,20 @@ def admit_messages(
 
 def process_messages(df: DataFrame, transform, body: str = "body", key: str = "message_id") -> DataFrame:
     """Apply a Column ``transform`` to each body: ``status`` success with ``result``, or
-    failure with ``error`` and the ``original_body`` when the transform yields no result for a
-    present body (use ``try_*`` functions so a bad row never aborts the batch)."""
-    result = transform(F.col(body))
-    failed = F.col(body).isNotNull() & result.isNull()
+    failure with ``error`` and the ``original_body``.
+
+    A transform returns the result, or a pair of result and error text; a message fails where
+    there is an error text, or no result for a present body. Use ``try_*`` functions, so that a
+    bad row never aborts the batch.
+    """
+    outcome = transform(F.col(body))
+    result, error = outcome if isinstance(outcome, tuple) else (outcome, F.lit(None).cast("string"))
+    failed = error.isNotNull() | (F.col(body).isNotNull() & result.isNull())
     return df.select(
         F.col(key),
         F.when(failed, F.lit("failure")).otherwise(F.lit("success")).alias("status"),
         F.when(~failed, result).alias("result"),
-        F.when(failed, F.lit("transform produced no result")).alias("error"),
+        F.when(failed, F.coalesce(error, F.lit("transform produced no result"))).alias("error"),
         F.when(failed, F.col(body)).alias("original_body"),
     )
 
@@ -372,7 +388,7 @@ def order_violations(v: Column, items: Column) -> Column:
         price = F.try_variant_get(e, F.lit("$.price"), "double")
         codes = [
             *_field_checks(e, "productId", json_kind(e, "$.productId") == "string", None, "productId"),
-            *_field_checks(e, "quantity", qty_kind == "integer", qty < 1, "quantity"),
+            *_field_checks(e, "quantity", (qty_kind == "integer") | ((qty_kind == "number") & (qty == F.floor(qty))), qty < 1, "quantity"),
             *_field_checks(e, "price", price_kind.isin("integer", "number"), price < 0, "price"),
         ]
         return F.when(is_obj, F.array_compact(F.array(*codes))).otherwise(F.array(F.lit("item_type")))
@@ -470,3 +486,20 @@ def store_scan(spark, root: str, bucket: str) -> DataFrame:
     path = F.regexp_replace(F.col("path"), r"^file:", "") if local else F.col("path")
     key = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30))
     return files.select(F.lit(bucket).alias("bucket"), key.alias("object_key"), "content")
+
+
+def dead_letter_summary(failures: DataFrame) -> DataFrame:
+    """Failures per queue, UTC hour and exact error text.
+
+    A failure is one delivery (``message_id`` and ``receive_count``); rows written again after a
+    restart count once. Counting removes copies first, so an outage's hour is not gathered.
+    """
+    return (
+        failures.dropDuplicates(["message_id", "receive_count"])
+        .groupBy("queue", F.date_trunc("hour", "failed_at").alias("hour_start"), "error")
+        .agg(
+            F.count(F.lit(1)).alias("failures"),
+            F.count_distinct("message_id").alias("messages"),
+            F.max("failed_at").alias("last_failed_at"),
+        )
+    )

@@ -250,7 +250,7 @@ def keep_last_tagged(
     matched by rule 1 is not considered by rule 2.
     """
     tagged = F.coalesce(F.exists("tags", lambda t: t.startswith(tag_prefix)), F.lit(False))
-    untagged = F.coalesce(F.size("tags"), F.lit(0)) == 0
+    untagged = F.col("tags").isNull() | (F.size("tags") == 0)
     cutoff = as_of_literal(as_of) - F.make_interval(secs=F.lit(untagged_after_seconds))
     # The newest ``keep`` per object: a row_number filter that Spark limits map-side before
     # the shuffle, so a hot object's versions are never gathered; the rest expire.

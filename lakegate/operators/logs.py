@@ -53,25 +53,25 @@ def access_log_table(
     With ``dedupe``, redelivered copies (same ``log_id``) collapse to one row. ``keep`` names
     raw columns to carry along (for example ``ingested_at``).
     """
-    v = parse_json_object(F.col("message"))
-    parsed = logs.where(F.col("log_group").startswith(group_prefix)).select(
-        "log_id", "log_group", *keep, v.alias("v")
-    ).where(F.col("v").isNotNull())
-    v = F.col("v")
-    out = parsed.select(
-        "log_id",
-        "log_group",
-        _get(v, "requestId").alias("request_id"),
-        F.try_to_timestamp(_get(v, "requestTime"), F.lit(REQUEST_TIME_FORMAT)).alias("request_time"),
-        _get(v, "httpMethod").alias("http_method"),
-        _get(v, "resourcePath").alias("resource_path"),
-        _get(v, "status", "int").alias("status"),
-        F.coalesce(_get(v, "ip"), _get(v, "sourceIp")).alias("ip"),
-        _get(v, "responseLength", "bigint").alias("response_length"),
-        _get(v, "responseLatency", "bigint").alias("latency_ms"),
-        _get(v, "apiKey").alias("api_key"),
-        *keep,
-    )
+
+    def fields(v: Column) -> Column:
+        return F.struct(
+            _get(v, "requestId").alias("request_id"),
+            F.try_to_timestamp(_get(v, "requestTime"), F.lit(REQUEST_TIME_FORMAT)).alias("request_time"),
+            _get(v, "httpMethod").alias("http_method"),
+            _get(v, "resourcePath").alias("resource_path"),
+            _get(v, "status", "int").alias("status"),
+            F.coalesce(_get(v, "ip"), _get(v, "sourceIp")).alias("ip"),
+            _get(v, "responseLength", "bigint").alias("response_length"),
+            _get(v, "responseLatency", "bigint").alias("latency_ms"),
+            _get(v, "apiKey").alias("api_key"),
+        )
+
+    # A generator over the parsed message: it is parsed once, and lines that are no object vanish.
+    parsed = F.filter(F.array(parse_json_object(F.col("message"))), lambda v: v.isNotNull())
+    gateway = logs.where(F.col("log_group").startswith(group_prefix))
+    out = gateway.select("log_id", "log_group", *keep, F.inline(F.transform(parsed, fields)))
+    out = out.select(*[c for c in out.columns if c not in keep], *keep)
     return out.dropDuplicates(["log_id"]) if dedupe else out
 
 
@@ -95,8 +95,8 @@ def error_rates(requests: DataFrame) -> DataFrame:
     )
 
 
-def latency_quantiles(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate p50, p95 and p99 latency per resource path and day.
+def latency_quantiles(requests: DataFrame, accuracy: int = 10_000, by: str = "resource_path") -> DataFrame:
+    """Approximate p50, p95 and p99 latency per day and value of ``by``.
 
     ``percentile_approx`` returns values that occur in the group, with rank error at most
     ``n / accuracy``; its sketch merges map-side, so a hot path never gathers its rows.
@@ -104,10 +104,10 @@ def latency_quantiles(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:
     q = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
     return (
         requests.where(F.col("latency_ms").isNotNull() & F.col("request_time").isNotNull())
-        .groupBy("resource_path", F.to_date("request_time").alias("day"))
+        .groupBy(by, F.to_date("request_time").alias("day"))
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select(
-            "resource_path",
+            by,
             "day",
             "n",
             F.col("q")[0].cast("bigint").alias("p50"),
@@ -164,9 +164,9 @@ def unknown_key_requests(requests: DataFrame, keys: DataFrame) -> DataFrame:
             F.max("request_time").alias("last_seen"),
         )
     )
-    registered = keys.select("api_key", F.col("enabled"))
+    registered = keys.select("api_key", "enabled", F.lit(True).alias("registered"))
     joined = per_key.join(registered, "api_key", "left")
-    reason = F.when(F.col("enabled").isNull(), F.lit("unknown")).when(~F.col("enabled"), F.lit("disabled"))
+    reason = F.when(F.col("registered").isNull(), F.lit("unknown")).when(~F.col("enabled"), F.lit("disabled"))
     return joined.select("api_key", reason.alias("reason"), "requests", "first_seen", "last_seen").where(
         F.col("reason").isNotNull()
     )

@@ -258,7 +258,9 @@ class CustomSql(Rule):
         return f"CustomSql {_q(self.sql)} {self.cond.text()}"
 
     def scalar(self, spark: SparkSession, df: DataFrame) -> float | None:
-        query = re.sub(r"\bprimary\b", "{primary}", self.sql)
+        # The table's name after FROM or JOIN, or before a column, in any case; never in a literal.
+        names = re.compile(r"'(?:[^']|'')*'|(?P<lead>\b(?:from|join)\s+)primary\b|\bprimary(?=\s*\.)", re.IGNORECASE)
+        query = names.sub(lambda m: m[0] if m[0].startswith("'") else f"{m['lead'] or ''}{{primary}}", self.sql)
         row = spark.sql(query, primary=df).first()
         if row is None or row[0] is None:
             return None
@@ -388,7 +390,12 @@ class ColumnLength(Rule):
 
 
 def reads_non_negative(x: Column, dtype: T.DataType) -> Column:
-    """True when ``x`` reads as a number, is not NaN and is at least 0."""
+    """True when ``x`` reads as a decimal number, is not NaN and is at least 0.
+
+    A cast alone would also read texts like ``5d`` or ``0x1p3``.
+    """
+    if isinstance(dtype, T.StringType):
+        x = F.when(x.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), x)
     num = x.try_cast("double") if isinstance(dtype, T.StringType) else x.cast("double")
     return num.isNotNull() & ~F.isnan(num) & (num >= 0)
 
@@ -583,6 +590,13 @@ def check_sources(rules: Sequence[Rule], sources: Mapping[str, DataFrame] | None
                 raise ValueError(f"rule {rule.text!r} names unknown source {s!r}; known: {sorted(known)}")
 
 
+def _sql_rules(rule: Rule, tag: str) -> list[tuple[str, CustomSql]]:
+    """The scalar SQL rules in ``rule``, itself or nested in composites, with their tags."""
+    if isinstance(rule, Composite):
+        return [found for i, r in enumerate(rule.rules) for found in _sql_rules(r, f"{tag}_{i}")]
+    return [(tag, rule)] if isinstance(rule, CustomSql) else []
+
+
 def evaluate(
     df: DataFrame,
     rules: Sequence[Rule],
@@ -597,7 +611,7 @@ def evaluate(
     """
     rules = list(rules)
     check_sources(rules, sources)
-    if group_by and any(isinstance(r, CustomSql) for r in rules):
+    if group_by and any(_sql_rules(r, "") for r in rules):
         raise ValueError("CustomSql rules cannot be evaluated per group")
     spark = df.sparkSession
     base_columns = list(df.columns)
@@ -608,8 +622,8 @@ def evaluate(
     for rule, tag in zip(rules, tags):
         if _missing(rule, base_columns):
             continue
-        if isinstance(rule, CustomSql):
-            ctx.scalars[tag] = rule.scalar(spark, df)
+        for sql_tag, sql_rule in _sql_rules(rule, tag):
+            ctx.scalars[sql_tag] = sql_rule.scalar(spark, df)
         prepared = rule.prepare(prepared, ctx, tag)
 
     flag_cols = []
@@ -944,3 +958,17 @@ def rules_frame(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
     """A ruleset as rows of ``column_name, rule``."""
     rows = [((r.columns() or [None])[0], r.text) for r in rules]
     return spark.createDataFrame(rows, "column_name STRING, rule STRING")
+
+
+def results_trend(results: DataFrame) -> DataFrame:
+    """Pass rate of each rule per context and UTC day, beside its rate on the latest earlier day.
+
+    A run is a context and ``run_id``; of a rule that a run published again, the latest outcome
+    counts. Outcomes shrink to one row per day before the window orders them.
+    """
+    latest = results.groupBy("context", "run_id", "rule").agg(F.max(F.struct("evaluated_at", "outcome")).alias("last"))
+    daily = latest.groupBy("context", "rule", F.to_date("last.evaluated_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if(F.col("last.outcome") == PASSED).alias("passed")
+    )
+    rated = daily.withColumn("pass_rate", F.col("passed") / F.col("runs"))
+    return rated.withColumn("previous_pass_rate", F.lag("pass_rate").over(Window.partitionBy("context", "rule").orderBy("day")))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from lakegate.operators import logs as L
 from lakegate.session import run_folder
 from lakegate.sinks.writers import parquet_sink
-from lakegate.sources.files import read_table, spread
+from lakegate.sources.files import read_table
 
 AS_OF = "2026-06-01T00:00:00Z"
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.access_log_table(spread(read_table(spark, tables_dir, "log_events")))
+    return L.access_log_table(read_table(spark, tables_dir, "log_events"))
 
 
 def access_log_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,6 +32,11 @@ def api_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.latency_quantiles(_requests(spark, tables_dir))
 
 
+def api_latency_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p95 and p99 latency per API key and day, to see which clients suffer slow responses."""
+    return L.latency_quantiles(_requests(spark, tables_dir).where(F.col("api_key").isNotNull()), by="api_key")
+
+
 def api_distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and distinct client addresses per API key and day."""
     return L.distinct_clients(_requests(spark, tables_dir))

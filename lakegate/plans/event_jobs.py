@@ -11,13 +11,13 @@ from lakegate.functions.json import json_string
 from lakegate.functions.text import parse_integer_text
 from lakegate.functions.time import as_of_literal, whole_seconds_between
 from lakegate.operators import events as E
-from lakegate.sources.files import read_table, spread
+from lakegate.sources.files import read_table
 
 LANDING_BUCKET = "lake-landing-4f2a"
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.flatten_notifications(spread(read_table(spark, tables_dir, "object_notifications")))
+    return E.flatten_notifications(read_table(spark, tables_dir, "object_notifications"))
 
 
 def customer_upload_crawl_trigger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,24 +55,19 @@ def fanout_pipeline(notifications: DataFrame, metadata: DataFrame, policies=FANO
     """Upload notifications to enriched, filtered and unwrapped subscriber messages.
 
     Records are flattened, enriched with the latest object metadata (a left join), published
-    as JSON text with String-typed attributes, filtered per subscription and unwrapped.
+    whole as JSON text with String-typed attributes, filtered per subscription and unwrapped.
     """
     records = E.flatten_notifications(notifications).where(F.col("event_name").startswith("ObjectCreated:"))
     enriched = E.enrich_metadata(records, metadata)
-    record = F.struct(
-        F.col("event_name").alias("eventName"),
-        F.col("bucket").alias("bucket"),
-        F.col("raw_key").alias("key"),
-    )
-    published = E.wrap_envelopes(enriched.select("message_id", "record_index", "event_name", "bucket", "raw_key", "attributes"), record, F.col("attributes"))
+    published = E.wrap_envelopes(enriched.select("message_id", "record_index", "record", "attributes"), F.col("record"), F.col("attributes"))
     delivered = E.filter_subscriptions(published.select("message_id", "record_index", "Message", "MessageAttributes"), policies)
-    unwrapped = E.unwrap_envelopes(delivered, message_schema="eventName STRING, bucket STRING, key STRING")
+    unwrapped = E.unwrap_envelopes(delivered, message_schema=records.schema["record"].dataType)
     attrs = F.col("attributes")
     return unwrapped.select(
         "message_id",
         "record_index",
-        F.col("body.bucket").alias("bucket"),
-        F.try_url_decode(F.col("body.key")).alias("object_key"),
+        F.col("body.s3.bucket.name").alias("bucket"),
+        F.try_url_decode(F.col("body.s3.object.key")).alias("object_key"),
         F.col("body.eventName").alias("event_name"),
         F.try_element_at(attrs, F.lit("bucket_name")).alias("attr_bucket_name"),
         F.try_element_at(attrs, F.lit("object_key")).alias("attr_object_key"),
@@ -83,11 +78,17 @@ def fanout_pipeline(notifications: DataFrame, metadata: DataFrame, policies=FANO
 
 def upload_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Object-created records turned into enriched messages, filtered for the upload subscriber and unwrapped."""
-    return fanout_pipeline(spread(read_table(spark, tables_dir, "object_notifications")), read_table(spark, tables_dir, "object_metadata"))
+    return fanout_pipeline(read_table(spark, tables_dir, "object_notifications"), read_table(spark, tables_dir, "object_metadata"))
 
 
 def _bus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "bus_events").dropDuplicates(["id"])
+    """Events as delivered. Filter first, then drop second deliveries with :func:`_once`, so that
+    filters reach the file scan and only matching events are shuffled."""
+    return read_table(spark, tables_dir, "bus_events")
+
+
+def _once(events: DataFrame) -> DataFrame:
+    return events.dropDuplicates(["id"])
 
 
 SALES_UPLOAD_PATTERN = {
@@ -99,7 +100,7 @@ SALES_UPLOAD_PATTERN = {
 
 def sales_upload_workflow_trigger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One sales-workflow run per matching upload event, carrying the object key."""
-    hits = E.match_events(_bus(spark, tables_dir), SALES_UPLOAD_PATTERN)
+    hits = _once(E.match_events(_bus(spark, tables_dir), SALES_UPLOAD_PATTERN))
     v = F.col(E.DETAIL_VARIANT)
     return hits.select(
         F.col("id").alias("event_id"),
@@ -128,7 +129,8 @@ CRAWL_SUCCESS_RULE = E.EventRule(
 
 def crawl_success_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job-start requests for successful customer crawls, with the rule's constant arguments."""
-    dispatched = E.dispatch_events(_bus(spark, tables_dir), [CRAWL_SUCCESS_RULE])
+    matching = _once(E.match_events(_bus(spark, tables_dir), CRAWL_SUCCESS_RULE.pattern))
+    dispatched = E.dispatch_events(matching, [CRAWL_SUCCESS_RULE])
     v = F.col(E.DETAIL_VARIANT)
     return dispatched.select(
         F.col("id").alias("event_id"),
@@ -149,7 +151,7 @@ JOB_FINAL_STATE_PATTERN = {
 
 def job_state_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final-state events of the customer processing job, as notification-topic messages."""
-    hits = E.match_events(_bus(spark, tables_dir), JOB_FINAL_STATE_PATTERN)
+    hits = _once(E.match_events(_bus(spark, tables_dir), JOB_FINAL_STATE_PATTERN))
     v = F.col(E.DETAIL_VARIANT)
     return hits.select(
         F.col("id").alias("event_id"),
@@ -173,7 +175,7 @@ def job_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     The latest event is chosen with ``max_by`` over (time, state precedence, id), an
     aggregation that combines map-side, so a run with many events is never gathered.
     """
-    bus = E.with_detail_variant(_bus(spark, tables_dir).where(F.col("detail_type") == "Job State Change"))
+    bus = E.with_detail_variant(_once(_bus(spark, tables_dir).where(F.col("detail_type") == "Job State Change")))
     v = F.col(E.DETAIL_VARIANT)
     events = bus.select(
         "id",
@@ -214,7 +216,7 @@ CRAWL_COUNTERS = [
 
 def crawl_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily crawl outcomes and catalog changes per crawler."""
-    bus = E.with_detail_variant(_bus(spark, tables_dir).where(F.col("detail_type") == "Crawler State Change"))
+    bus = E.with_detail_variant(_once(_bus(spark, tables_dir).where(F.col("detail_type") == "Crawler State Change")))
     v = F.col(E.DETAIL_VARIANT)
     state = json_string(v, "$.state")
     counters = [
@@ -238,13 +240,13 @@ def crawl_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Daily task per weekday, Monday first, used by the daily-tasks reminder.
 WEEKDAY_TASKS = {
-    "Monday": "- Clean the dog areas",
-    "Tuesday": "- Clean the cat areas",
-    "Wednesday": "- Feed the aligator",
-    "Thursday": "- Clean the dog areas",
-    "Friday": "- Clean the cat areas",
-    "Saturday": "- Relax! Play with the puppies! It's the weekend!",
-    "Sunday": "- Relax! Play with the puppies! It's the weekend!",
+    "Monday": "Count the stock and order what runs low",
+    "Tuesday": "Wash blankets and bowls",
+    "Wednesday": "Check all collars and name tags",
+    "Thursday": "Call owners about next week's visits",
+    "Friday": "Update the feeding plans",
+    "Saturday": "Walk the overnight guests",
+    "Sunday": "Water the plants and lock the yard",
 }
 
 # Reminder templates in the order they are tried: (name, audience, subject).
@@ -296,9 +298,9 @@ def reminder_notifications_for(
     ).withColumn("audience", audience[F.col("template")])
     joined = staged.join(F.broadcast(recipients), "audience", "left")
     body = (
-        F.when(F.col("template") == "come_to_work", F.format_string("Hello %s,\n\nThis is a reminder that you are scheduled to work today, %s.", F.col("first_name"), F.col("weekday")))
-        .when(F.col("template") == "daily_tasks", F.format_string("Hello %s,\n\nRemember to do all of these today (%s):\n%s", F.col("first_name"), F.col("weekday"), tasks[F.col("weekday")]))
-        .when(F.col("template") == "pickup", F.format_string("Hello %s,\n\n%s is ready to be picked up today.", F.col("first_name"), F.col("pet_name")))
+        F.when(F.col("template") == "come_to_work", F.format_string("Hi %s, your shift is today (%s).", F.col("first_name"), F.col("weekday")))
+        .when(F.col("template") == "daily_tasks", F.format_string("Hi %s, on the list for %s: %s.", F.col("first_name"), F.col("weekday"), tasks[F.col("weekday")]))
+        .when(F.col("template") == "pickup", F.format_string("Hi %s, you can collect %s today.", F.col("first_name"), F.col("pet_name")))
     )
     return joined.select(
         "event_id",
@@ -314,7 +316,7 @@ def reminder_notifications_for(
 
 def reminder_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rendered reminders for every scheduled trigger on the bus, or a no-template row."""
-    triggers = _bus(spark, tables_dir).where(F.col("detail_type") == "Scheduled Event").select(
+    triggers = _once(_bus(spark, tables_dir).where(F.col("detail_type") == "Scheduled Event")).select(
         F.col("id").alias("event_id"),
         F.try_element_at(F.col("resources"), F.lit(1)).alias("trigger"),
         E.parse_event_time(F.col("time")).alias("event_time"),
@@ -329,11 +331,11 @@ def reminder_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_payload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every order request with its sorted violation codes against the order payload rules."""
-    return E.validate_payloads(spread(read_table(spark, tables_dir, "order_requests"))).select("request_id", "valid", "violations")
+    return E.validate_payloads(read_table(spark, tables_dir, "order_requests")).select("request_id", "valid", "violations")
 
 
 def _valid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.validate_payloads(spread(read_table(spark, tables_dir, "order_requests"))).where("valid")
+    return E.validate_payloads(read_table(spark, tables_dir, "order_requests")).where("valid")
 
 
 def order_item_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -511,3 +513,16 @@ SELECT topic, partition,
        min("offset") FILTER (WHERE timestamp >= TIMESTAMPTZ '2026-05-25 00:00:00+00') AS first_kept_offset
 FROM topic_records GROUP BY ALL
 """
+
+
+def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures of the queue processor per queue, hour and error text, to find outages and bad senders."""
+    return E.dead_letter_summary(read_table(spark, tables_dir, "dead_letters"))
+
+
+DEAD_LETTER_SUMMARY_SQL = """
+SELECT queue, date_trunc('hour', failed_at) AS hour_start, error, count(*) AS failures,
+       count(DISTINCT message_id) AS messages, max(failed_at) AS last_failed_at
+FROM (SELECT DISTINCT message_id, receive_count, queue, failed_at, error FROM dead_letters)
+GROUP BY ALL
+"""

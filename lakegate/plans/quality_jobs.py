@@ -428,3 +428,22 @@ UNION ALL SELECT landed_date, 'ColumnLength "customername" > 20', CASE WHEN nl =
 UNION ALL SELECT landed_date, 'ColumnLength "email" between 18 and 26', CASE WHEN el = 1 THEN 'Passed' ELSE 'Failed' END, el FROM m
 UNION ALL SELECT landed_date, 'ReferentialIntegrity "customerid" "sales.customerid" = 1.0', CASE WHEN ins = 1 THEN 'Passed' ELSE 'Failed' END, ins FROM m
 """
+
+
+def quality_results_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pass rate of each quality rule per day across all published runs, beside its previous rate."""
+    return Q.results_trend(read_table(spark, tables_dir, "quality_results"))
+
+
+QUALITY_RESULTS_TREND_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY context, run_id, rule ORDER BY evaluated_at DESC, outcome DESC) AS n
+  FROM quality_results
+), daily AS (
+  SELECT context, rule, CAST(evaluated_at AS DATE) AS day, count(*) AS runs,
+         count(*) FILTER (WHERE outcome = 'Passed') AS passed
+  FROM ranked WHERE n = 1 GROUP BY ALL
+)
+SELECT *, passed / runs AS pass_rate, lag(passed / runs) OVER (PARTITION BY context, rule ORDER BY day) AS previous_pass_rate
+FROM daily
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from lakegate.functions.text import parse_integer_text
 from lakegate.sinks.writers import csv_sink
+from lakegate.session import run_folder
 
 
 class BadLoadError(ValueError):
@@ -99,7 +100,8 @@ def copy_into(spark: SparkSession, table: str, paths: str | Sequence[str]) -> in
     The files are validated first; if any row of any file is bad, nothing is inserted and
     :class:`BadLoadError` names each failing file with the line of its first bad record (the
     record position plus the header; a quoted field spanning lines counts once). The files are
-    read twice (check, then insert) rather than cached. Returns the rows added.
+    read twice (check, then insert) rather than cached. Every failing file is written to a folder
+    of rejects, which the error names beside the first of them. Returns the rows added.
     """
     n = len(_target_columns(spark, table))
     checked = validate_load(spark, read_load_files(spark, paths, n), table)
@@ -114,12 +116,13 @@ def copy_into(spark: SparkSession, table: str, paths: str | Sequence[str]) -> in
                 (F.min(F.when(is_bad, F.col("__rid"))) - F.min("__rid") + 2).alias("line"),
             )
             .where(F.col("bad_rows") > 0)
-            .orderBy("file")
-            .limit(20)
-            .collect()
         )
-        detail = "; ".join(f"{r['file']} line {r['line']}: {r['reason']} ({r['bad_rows']} bad row(s))" for r in bad)
-        raise BadLoadError(f"load into {table} rejected: {detail}")
+        rejects = run_folder(spark, "load-rejects")
+        bad.write.parquet(rejects)
+        listed = spark.read.parquet(rejects)
+        r = listed.orderBy("file").first()
+        detail = f"{r['file']} line {r['line']}: {r['reason']} ({r['bad_rows']} bad row(s))"
+        raise BadLoadError(f"load into {table} rejected: {detail}; all {listed.count()} failing file(s) are listed in {rejects}")
     table_insert(checked.drop("file", "bad_reason", "__rid"), table)
     return int(total)
 

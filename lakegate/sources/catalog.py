@@ -142,6 +142,9 @@ def _widen(name: str, left: T.DataType, right: T.DataType) -> T.DataType:
         return left
     ls, rs = left.simpleString(), right.simpleString()
     if ls in _NUMERIC_RANK and rs in _NUMERIC_RANK:
+        # A float holds 24 bits, so whole numbers wider than that need a double.
+        if {"float"} < {ls, rs} and {ls, rs} & {"int", "bigint"}:
+            return T.DoubleType()
         return left if _NUMERIC_RANK[ls] >= _NUMERIC_RANK[rs] else right
     if isinstance(left, T.DecimalType) and rs in _NUMERIC_RANK or isinstance(right, T.DecimalType) and ls in _NUMERIC_RANK:
         dec = left if isinstance(left, T.DecimalType) else right

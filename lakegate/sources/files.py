@@ -67,18 +67,3 @@ def parquet_scan(spark: SparkSession, paths: str | Sequence[str], recurse: bool
     if recurse:
         reader = reader.option("recursiveFileLookup", True)
     return reader.parquet(*_paths(paths))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the session's parallelism)
-    when the scan yields fewer, ahead of CPU-heavy per-row work such as JSON parsing.
-
-    Large inputs already arrive in many splits, so this adds nothing to their plans; it only
-    keeps a handful of big files from parsing on a handful of cores.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:  # Spark Connect sessions expose neither
-        return df
-    return df.repartition(target) if current < target else df

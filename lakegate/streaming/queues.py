@@ -17,16 +17,16 @@ ARCHIVE_OUTPUT = "message_id STRING, object_name STRING, body STRING, archived_a
 ARCHIVE_STATE = "last_archived LONG"
 
 
-def archive_messages(stream: DataFrame, horizon_seconds: int = 86_400, watermark: str = "1 hour") -> DataFrame:
+def archive_messages(stream: DataFrame, horizon_seconds: int = 86_400) -> DataFrame:
     """Copies to archive: the first copy of each id, and a later copy only when received more
     than ``horizon_seconds`` after the last archived copy of that id.
 
     ``object_name`` is ``message_<id>.json`` and ``body`` is the received text unchanged.
-    State is one timestamp per id and expires through an event-time timeout once the horizon
-    has passed, when it could no longer suppress a copy anyway.
+    State is one timestamp per id and expires once no copy has come for the length of the
+    horizon. There is no watermark: a message is archived however late it is read.
     """
     horizon = horizon_seconds * 1_000_000
-    prepared = stream.withWatermark("received_at", watermark).select(
+    prepared = stream.select(
         "message_id", "body", "received_at", F.unix_micros("received_at").alias("recv_us")
     )
 
@@ -42,11 +42,11 @@ def archive_messages(stream: DataFrame, horizon_seconds: int = 86_400, watermark
                 rows.append((key[0], f"message_{key[0]}.json", body, recv))
                 last = int(recv_us)
         state.update((last,))
-        state.setTimeoutTimestamp((last + horizon) // 1000 + 1)
+        state.setTimeoutDuration(horizon_seconds * 1000)
         yield pd.DataFrame(rows, columns=["message_id", "object_name", "body", "archived_at"])
 
     return prepared.groupBy("message_id").applyInPandasWithState(
-        step, ARCHIVE_OUTPUT, ARCHIVE_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        step, ARCHIVE_OUTPUT, ARCHIVE_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
     )
 
 

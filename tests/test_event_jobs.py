@@ -130,7 +130,7 @@ def test_reminders(spark):
         by.setdefault(r["event_id"], []).append(r)
     assert len(by["e1"]) == len(EJ.DEFAULT_EMPLOYEES) and by["e1"][0]["subject"] == "Work Schedule Reminder"
     assert by["e1"][0]["weekday"] == "Monday"
-    assert all("Feed the aligator" in r["body"] for r in by["e2"])
+    assert all("Check all collars" in r["body"] for r in by["e2"])
     assert len(by["e3"]) == len(EJ.DEFAULT_CLIENTS) and all(r["template"] == "pickup" for r in by["e3"])
     assert [(r["status"], r["template"], r["recipient_email"]) for r in by["e4"]] == [("no_template", None, None)]
 

@@ -1,15 +1,6 @@
-from lakegate.sources.files import spread
 from lakegate.streaming.runtime import start_with_state_partitions
 
 
-def test_spread_only_fans_out_small_inputs(spark):
-    one = spark.range(0, 1000, numPartitions=1)
-    assert spread(one, 4).rdd.getNumPartitions() == 4
-    many = spark.range(0, 1000, numPartitions=6)
-    assert spread(many, 4).rdd.getNumPartitions() == 6
-    assert sorted(r.id for r in spread(one, 4).collect()) == list(range(1000))
-
-
 def test_state_partitions_apply_only_while_starting(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     seen = {}
