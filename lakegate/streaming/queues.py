@@ -23,12 +23,12 @@ def archive_messages(stream: DataFrame, horizon_seconds: int = 86_400) -> DataFr
 
     ``object_name`` is ``message_<id>.json`` and ``body`` is the received text unchanged.
     State is one timestamp per id and expires once no copy has come for the length of the
-    horizon. There is no watermark: a message is archived however late it is read.
+    horizon. The watermark follows the time of reading, never the message's own time, so a
+    message is archived however late it is read.
     """
     horizon = horizon_seconds * 1_000_000
-    prepared = stream.select(
-        "message_id", "body", "received_at", F.unix_micros("received_at").alias("recv_us")
-    )
+    read = stream.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", "0 seconds")
+    prepared = read.select("message_id", "body", "received_at", F.unix_micros("received_at").alias("recv_us"), "read_at")
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
@@ -42,11 +42,11 @@ def archive_messages(stream: DataFrame, horizon_seconds: int = 86_400) -> DataFr
                 rows.append((key[0], f"message_{key[0]}.json", body, recv))
                 last = int(recv_us)
         state.update((last,))
-        state.setTimeoutDuration(horizon_seconds * 1000)
+        state.setTimeoutTimestamp(state.getCurrentProcessingTimeMs() + horizon_seconds * 1000)
         yield pd.DataFrame(rows, columns=["message_id", "object_name", "body", "archived_at"])
 
     return prepared.groupBy("message_id").applyInPandasWithState(
-        step, ARCHIVE_OUTPUT, ARCHIVE_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
+        step, ARCHIVE_OUTPUT, ARCHIVE_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
