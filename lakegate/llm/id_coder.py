@@ -17,9 +17,9 @@ import numpy as np
 HEADER = struct.Struct("<4sIIIII")  # mark, ids, lanes, alphabet, words, checksum of ids
 MARK = b"IDR1"
 LARGEST_ID = (1 << 18) - 1
-STEPS = 224  # ids in a lane, about
+STEPS = 128  # ids in a lane, about
 SLOTS = 1 << 17  # order-2 contexts share so many slots
-RENEW = 16  # steps between renewals of the order-0 intervals
+RENEW = 32  # steps between renewals of the order-0 intervals
 MIX_BITS = 12
 U = np.uint64
 SHIFT, TOP, LEAST = U(16), U(1 << 48), U(1 << 32)
@@ -65,10 +65,13 @@ class _Model:
         self.weights += 2 * np.bincount(self.context + outcome, minlength=128).reshape(32, 4)[:, :3]
         if self.age % 4 == 0:
             self._mix()
-        fresh = ids << 2
         for table, at, held, said in ((self.after_two, self.slot, self.two, self.first), (self.after_one, self.last, self.one, self.second)):
-            trust = held & 3
-            table[at] = np.where(said == ids, held + (trust < 3), np.where(trust > 0, held - 1, fresh))
+            right, trust = said == ids, held & 3
+            wrong = ~right
+            fresh = held + (right & (trust < 3)) - wrong
+            lost = np.flatnonzero(wrong & (trust == 0))
+            fresh[lost] = ids[lost] << 2
+            table[at] = fresh
         np.add.at(self.counts, escaped, 24)
         self.age += 1
         if self.age % RENEW == 0 or self.age in (1, 2, 4, 8):
@@ -88,7 +91,9 @@ class _Lanes:
         lanes = np.flatnonzero(((self.low ^ (self.low + self.span)) < TOP) | (self.span < LEAST))
         base, width = self.low[lanes], self.span[lanes]
         while len(lanes):
-            width = np.where((base ^ (base + width)) < TOP, width, (~base + U(1)) & (LEAST - U(1)))
+            cramped = np.flatnonzero((base ^ (base + width)) >= TOP)
+            if len(cramped):
+                width[cramped] = (~base[cramped] + U(1)) & (LEAST - U(1))
             yield lanes, base
             base, width = base << SHIFT, width << SHIFT
             self.low[lanes], self.span[lanes] = base, width
@@ -119,7 +124,8 @@ def encode_block(ids: np.ndarray) -> bytes:
     before = last = np.zeros(n_lanes, np.int64)
     for now in steps:
         model.predict(before, last)
-        outcome = np.where(now == model.first, 0, np.where(now == model.second, 1, 2))
+        missed = now != model.first
+        outcome = missed.astype(np.int64) + (missed & (now != model.second))
         at = model.context + outcome
         start = model.bounds[at]
         size = (model.bounds[at + 1] - start) << model.bits
@@ -171,10 +177,12 @@ def decode_block(block: bytes) -> np.ndarray:
         start = model.bounds[where]
         size = (model.bounds[where + 1] - start) << model.bits
         start <<= model.bits
-        np.copyto(now, np.where(outcome == 0, model.first, model.second))
+        np.copyto(now, model.second)
+        np.copyto(now, model.first, where=outcome == 0)
         escaped = np.flatnonzero(outcome == 2)
         share = size[escaped] >> model.bits
-        said = model.at[(value[escaped] - start[escaped]) // share].astype(np.int64)
+        # Both are below 2**32, where a division of floats finds the whole part exactly.
+        said = model.at[((value[escaped] - start[escaped]) / share).astype(np.int64)].astype(np.int64)
         now[escaped] = said
         first = model.ends[said]
         start[escaped] += share * first
