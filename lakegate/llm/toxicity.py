@@ -1,7 +1,7 @@
 """Toxicity by weak supervision.
 
-Terms that mark toxic texts (words, and beginnings of words) are dealt to many voters: each votes
-where a text holds one of its terms. A generative label model learns from the votes alone how
+Terms that mark toxic texts (words, beginnings of words, and beginnings that several words of a text
+share) are dealt to many voters: each votes where a text holds one of its terms. A generative label model learns from the votes alone how
 often each voter speaks on either class and which voters repeat each other. Its posterior labels
 train a linear classifier on the terms themselves, which scores every text.
 """
@@ -19,13 +19,24 @@ from pyspark.sql import functions as F
 from lakegate.llm.samples import labelled_sample
 
 EDGES = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-BEGINNINGS = (4, 5, 6)  # bytes of a word's beginning that make a pattern, written with a trailing *
+BEGINNINGS = range(4, 9)  # bytes of a word's beginning that make a pattern
 
 
 def terms(text: bytes) -> set[bytes]:
-    """Distinct lower-cased words without marks at their edges, and the beginnings of longer ones."""
+    """Distinct lower-cased words without marks at their edges, and the beginnings of longer ones.
+
+    A beginning ends in one ``*``; one that two or more distinct words share is also there with two.
+    """
     words = {word.strip(EDGES) for word in text.lower().split()}
-    return words.union(*({word[:size] + b"*" for word in words if len(word) > size} for size in BEGINNINGS))
+    found = set(words)
+    for size in BEGINNINGS:
+        once = set()
+        for word in words:
+            if len(word) > size:
+                start = word[:size] + b"*"
+                found.add(start + b"*" if start in once else start)
+                once.add(start)
+    return found
 
 
 @dataclass
@@ -38,14 +49,18 @@ class LabelModel:
     weight: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
+        # Most voters have nothing to say on a text in another language: all silence is one opinion.
         said, silent = np.log(self.on_toxic / self.on_clean), np.log((1 - self.on_toxic) / (1 - self.on_clean))
-        margin = np.log(self.prior / (1 - self.prior)) + votes @ (self.weight * said) + (1 - votes) @ (self.weight * silent)
+        margin = np.log(self.prior / (1 - self.prior)) + votes @ (self.weight * said) + (1 - votes) @ silent / len(silent)
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def fit_label_model(votes: np.ndarray, rounds: int = 30) -> LabelModel:
+def fit_label_model(votes: np.ndarray, prior: float = 0.1, rounds: int = 30) -> LabelModel:
     """Expectation-maximisation over unlabelled votes (texts by voters, 0 or 1).
 
+    ``prior`` is the share of toxic texts, which one-sided votes cannot tell.
+    Each voter should hold terms of every kind: voters that share no texts count as correlated.
+
     Voters that agree beyond what the class explains are correlated; a voter's weight is one over
     one plus the sum of its correlations, so that repeated evidence counts once.
     """
@@ -60,7 +75,7 @@ def fit_label_model(votes: np.ndarray, rounds: int = 30) -> LabelModel:
         deviation = np.sqrt(np.diag(covariance)) + 1e-6
         correlation = covariance / np.outer(deviation, deviation)
         weight = 1 / (1 + np.maximum(correlation - 0.1, 0).sum(axis=1) - np.maximum(np.diag(correlation) - 0.1, 0))
-        model = LabelModel(mass / (mass + rest), on_toxic, on_clean, weight)
+        model = LabelModel(prior, on_toxic, on_clean, weight)
         toxic = model.posterior(votes)
     return model
 
@@ -111,7 +126,8 @@ def mine_terms(sample: DataFrame, most: int, least_texts: int = 3, precision: fl
 def fit_toxicity(documents: DataFrame, labels: DataFrame, usable: Column, fit_rows: int = 6000, most_terms: int = 600, voters: int = 24) -> ToxicityModel:
     """Learn from up to ``fit_rows`` labelled documents that ``usable`` admits.
 
-    The labels only choose the voters' terms; texts are labelled by the votes. Without toxic texts
+    The labels only choose the voters' terms and give the share of toxic texts; each text is
+    labelled by the votes. Without toxic texts
     to learn from, every score is low.
     """
     spark = documents.sparkSession
@@ -126,14 +142,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, usable: Column, fit_ro
         def held(texts: pa.Array) -> pa.Array:
             return pa.array([[place[t] for t in terms(text) & place.keys()] for text in texts.cast(pa.binary()).to_pylist()], pa.list_(pa.int32()))
 
-        hits = [row[0] for row in sample.select(held("text")).collect()]
+        hits, labels_seen = zip(*sample.select(held("text"), "label").collect(), strict=True)
     finally:
         sample.unpersist()
     x = np.zeros((len(hits), len(chosen)), np.float32)
     for row, found in enumerate(hits):
         x[row, found] = 1
     votes = np.stack([x[:, n::voters].any(axis=1) for n in range(min(voters, len(chosen)))], axis=1).astype(np.float64)
-    weights = fit_linear(x, fit_label_model(votes).posterior(votes))
+    weights = fit_linear(x, fit_label_model(votes, min(max(float(np.mean(labels_seen)), 0.01), 0.5)).posterior(votes))
     return ToxicityModel(dict(zip(chosen, weights[:-1].tolist(), strict=True)), float(weights[-1]))
 
 

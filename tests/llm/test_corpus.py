@@ -14,7 +14,7 @@ from lakegate.llm.jobs import learnable, quality_scores, toxicity_scores
 from lakegate.llm.language_model import score_texts
 from lakegate.llm.quality import fit, fit_quality, with_quality
 from lakegate.llm.simhash import close_links, component_roots, drop_near_duplicates, near_duplicates
-from lakegate.llm.toxicity import fit_toxicity, with_toxicity
+from lakegate.llm.toxicity import fit_label_model, fit_toxicity, terms, with_toxicity
 from lakegate.sources.files import read_table
 
 
@@ -157,3 +157,19 @@ def test_pipeline_stages_on_odd_tables(spark, odd_tables):
         assert 0 < documents.count() < before.count(), name
     packed = corpus_pipeline.pack(spark, documents, odd_tables)
     assert packed.where("piece = 0").count() == documents.count()
+
+
+def test_beginnings_shared_by_several_words_are_terms_of_their_own():
+    found = terms("Gromling, gromlich! gromling ünder".encode())
+    assert {b"gromling", b"gromlich", b"groml*", b"groml**", "ünd*".encode()} <= found
+    assert b"gromlin**" not in found and b"gromlin*" in found and "ünd**".encode() not in found
+    assert terms(b"") == set()
+
+
+def test_few_voters_suffice_where_most_are_silent():
+    """Half of the toxic texts have eight voters speaking, half three; some clean texts have one."""
+    rng, votes = np.random.default_rng(1), np.zeros((400, 12))
+    for text, speaking in enumerate([8] * 20 + [3] * 20 + [1] * 40):
+        votes[text, rng.choice(12, speaking, replace=False)] = 1
+    toxic = fit_label_model(votes, prior=0.1).posterior(votes) >= 0.5
+    assert toxic[:40].all() and not toxic[40:].any()
