@@ -1,17 +1,20 @@
 """Object notifications, bus events, queue messages and order payloads.
 
-Every operator is stateless and works on batch and streaming frames alike. Per-record
-lookups in the original handlers (object metadata, object bodies) become joins; event
+Every operator is stateless and works on batch and streaming frames alike. Lookups per
+record (object metadata, object bodies) are joins; event
 patterns become column predicates over VARIANT-parsed JSON, so presence and JSON type are
 checked, not just values.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -488,6 +491,27 @@ def store_scan(spark, root: str, bucket: str) -> DataFrame:
     return files.select(F.lit(bucket).alias("bucket"), key.alias("object_key"), "content")
 
 
+def empty_objects(requests: DataFrame, objects: DataFrame, root: str, bucket: str) -> DataFrame:
+    """Requested objects that exist without content, in the columns of :func:`store_scan`.
+
+    Spark's file scans skip empty files, so requested keys that ``objects`` lacks are looked up in
+    the store, by the tasks that hold them.
+    """
+    keys = requests.where(F.col("bucket") == bucket).select(decode_object_key(F.col("object")).alias("object_key")).distinct()
+    unknown = keys.where(F.col("object_key").isNotNull()).join(objects.where(F.col("bucket") == bucket).select("object_key"), "object_key", "left_anti")
+    base = re.sub(r"^file:/+", "/", root).rstrip("/")
+
+    def look_up(batches):
+        files, folder = pyarrow.fs.FileSystem.from_uri(base)
+        for batch in batches:
+            asked = [key for key in batch["object_key"].to_pylist() if key and ".." not in key.split("/")]
+            found = files.get_file_info([f"{folder}/{key}" for key in asked])
+            empty = [key for key, info in zip(asked, found) if info.is_file and info.size == 0]
+            yield pa.RecordBatch.from_pydict({"object_key": pa.array(empty, pa.string())})
+
+    return unknown.mapInArrow(look_up, "object_key string").select(F.lit(bucket).alias("bucket"), "object_key", F.lit(b"").alias("content"))
+
+
 def dead_letter_summary(failures: DataFrame) -> DataFrame:
     """Failures per queue, UTC hour and exact error text.
 

@@ -799,43 +799,40 @@ def quality_gate(report: DataFrame) -> str:
 # ---------------------------------------------------------------------------------------------
 
 
-def _unpivot_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column_name, value) pairs with values as text; one output row per input cell."""
-    return df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), _col(c).cast("string").alias("value")) for c in columns])
-        ).alias("cell")
-    ).select("cell.column_name", "cell.value")
-
-
 def profile(df: DataFrame, columns: Sequence[str] | None = None, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Column statistics: ``column_name, rows, nulls, distinct_values, min_value, max_value,
-    min_length, max_length``.
+    min_length, max_length``; an empty table gives no rows.
 
-    Cells are unpivoted and aggregated per column name. The exact distinct count aggregates
-    (column, value) pairs first, so no column's values are ever gathered in one task;
-    ``approximate`` uses HyperLogLog++ instead (relative error ``rsd``). Lengths and min/max
-    refer to the text form of each value; for non-text columns use the ``is_text`` column
+    All but the exact distinct counts come from one plain aggregation of the rows. Distinct counts
+    reduce (column, value) pairs before any exchange, so no column's values are ever gathered in
+    one task; ``approximate`` uses HyperLogLog++ instead (relative error ``rsd``). Lengths and
+    min/max refer to the text form of each value; for non-text columns use the ``is_text`` column
     to blank them.
     """
     columns = list(columns or df.columns)
-    cells = _unpivot_text(df, columns)
-    length = F.char_length("value")
-    distinct = F.approx_count_distinct("value", rsd).cast("double") if approximate else F.count_distinct("value")
-    stats = cells.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        (F.count(F.lit(1)) - F.count("value")).alias("nulls"),
-        distinct.alias("distinct_values"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.min(length).alias("min_length"),
-        F.max(length).alias("max_length"),
-    )
-    types = df.sparkSession.createDataFrame(
-        [(c, i, isinstance(df.schema[c].dataType, T.StringType)) for i, c in enumerate(columns)],
-        "column_name STRING, position INT, is_text BOOLEAN",
-    )
-    return stats.join(F.broadcast(types), "column_name").orderBy("position").drop("position")
+
+    def facts(position: int, name: str) -> Column:
+        text = _col(name).cast("string")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.count(F.lit(1)).alias("rows"),
+            (F.count(F.lit(1)) - F.count(text)).alias("nulls"),
+            (F.approx_count_distinct(text, rsd) if approximate else F.lit(0)).cast("double" if approximate else "long").alias("distinct_values"),
+            F.min(text).alias("min_value"),
+            F.max(text).alias("max_value"),
+            F.min(F.char_length(text)).alias("min_length"),
+            F.max(F.char_length(text)).alias("max_length"),
+            F.lit(isinstance(df.schema[name].dataType, T.StringType)).alias("is_text"),
+        )
+
+    stats = df.agg(F.array(*(facts(n, c) for n, c in enumerate(columns))).alias("columns")).select(F.inline("columns")).where("rows > 0")
+    if not approximate:
+        pairs = F.array(*(F.struct(F.lit(c).alias("column_name"), _col(c).cast("string").alias("value")) for c in columns))
+        values = df.select(F.inline(pairs)).where("value is not null").distinct()
+        distinct = values.groupBy("column_name").agg(F.count("*").alias("found"))
+        stats = stats.join(distinct, "column_name", "left").withColumn("distinct_values", F.coalesce("found", F.lit(0))).drop("found")
+    return stats.orderBy("position").drop("position")
 
 
 @dataclass

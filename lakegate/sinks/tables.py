@@ -70,7 +70,7 @@ def validate_load(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
             value = text.try_cast(dtype)
             reasons.append(F.when(text.isNotNull() & value.isNull(), F.lit(f"{name}: not {dtype}")))
         converted.append(value.alias(name))
-    extra = [F.col("__rid")] if "__rid" in raw.columns else []
+    extra = [F.col(c) for c in ("__rid", "__lines") if c in raw.columns]
     return raw.select(*converted, F.col("file"), *extra, F.coalesce(*reasons).alias("bad_reason"))
 
 
@@ -89,17 +89,19 @@ def read_load_files(spark: SparkSession, paths: str | Sequence[str], n_columns:
         .option("recursiveFileLookup", True)
     )
     df = reader.csv(paths if isinstance(paths, str) else list(paths))
-    # Multi-line CSV files are never split, so ids are consecutive within a file and give each
-    # record's position.
-    return df.withColumn("file", F.col("_metadata.file_name")).withColumn("__rid", F.monotonically_increasing_id())
+    # Multi-line CSV files are never split, so ids ascend within a file. A record takes one line
+    # more for each newline that its quoted fields hold.
+    text = F.coalesce("_corrupt_record", F.concat_ws("", *(f"c{i}" for i in range(n_columns))))
+    lines = F.length(text) - F.length(F.replace(text, F.lit("\n"))) + 1
+    return df.select("*", F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("__rid"), lines.alias("__lines"))
 
 
 def copy_into(spark: SparkSession, table: str, paths: str | Sequence[str]) -> int:
     """Bulk-load CSV files (header skipped, columns by position) into ``table``, all or nothing.
 
     The files are validated first; if any row of any file is bad, nothing is inserted and
-    :class:`BadLoadError` names each failing file with the line of its first bad record (the
-    record position plus the header; a quoted field spanning lines counts once). The files are
+    :class:`BadLoadError` names a failing file with the line on which its first bad record starts
+    (the header is line 1; blank lines, which the reader skips, are not counted). The files are
     read twice (check, then insert) rather than cached. Every failing file is written to a folder
     of rejects, which the error names beside the first of them. Returns the rows added.
     """
@@ -108,22 +110,18 @@ def copy_into(spark: SparkSession, table: str, paths: str | Sequence[str]) -> in
     is_bad = F.col("bad_reason").isNotNull()
     total, bad_total = checked.agg(F.count(F.lit(1)), F.count_if(is_bad)).first()
     if bad_total:
-        bad = (
-            checked.groupBy("file")
-            .agg(
-                F.count_if(is_bad).alias("bad_rows"),
-                F.min_by("bad_reason", F.when(is_bad, F.col("__rid"))).alias("reason"),
-                (F.min(F.when(is_bad, F.col("__rid"))) - F.min("__rid") + 2).alias("line"),
-            )
-            .where(F.col("bad_rows") > 0)
+        first = checked.where(is_bad).groupBy("file").agg(
+            F.count("*").alias("bad_rows"), F.min_by("bad_reason", "__rid").alias("reason"), F.min("__rid").alias("first_bad")
         )
+        before = F.sum(F.when(F.col("__rid") < F.col("first_bad"), F.col("__lines")).otherwise(0))
+        bad = checked.select("file", "__rid", "__lines").join(first, "file").groupBy("file", "bad_rows", "reason").agg((before + 2).alias("line"))
         rejects = run_folder(spark, "load-rejects")
         bad.write.parquet(rejects)
         listed = spark.read.parquet(rejects)
         r = listed.orderBy("file").first()
         detail = f"{r['file']} line {r['line']}: {r['reason']} ({r['bad_rows']} bad row(s))"
         raise BadLoadError(f"load into {table} rejected: {detail}; all {listed.count()} failing file(s) are listed in {rejects}")
-    table_insert(checked.drop("file", "bad_reason", "__rid"), table)
+    table_insert(checked.drop("file", "bad_reason", "__rid", "__lines"), table)
     return int(total)
 
 

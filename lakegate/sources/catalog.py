@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakegate.sources.files import csv_infer_scan
+
 SNAPSHOT_SCHEMA = "object_type STRING, table_name STRING, name STRING, type STRING"
 
 
@@ -37,10 +39,12 @@ def crawl_table(
     table: str,
     fmt: str = "csv",
     options: dict[str, str] | None = None,
+    typed: bool = False,
 ) -> str:
     """Infer a folder's schema and partitions and register it as an external catalog table.
 
-    CSV columns are registered as text (every value as landed), partition folders
+    CSV columns are registered as text (every value as landed), or with ``typed`` as the types
+    that all their values fit, which takes one pass over the files. Partition folders
     (``key=value``) become text partition columns, and the partition list is refreshed from the
     folder. An existing table of the same name is re-registered with the new schema; its files
     are never touched. Returns the qualified table name.
@@ -51,11 +55,12 @@ def crawl_table(
     opts.update(options or {})
     # Schema probes read only the first line (single-line mode); the table keeps ``opts``.
     probe_opts = {**opts, "multiLine": "false"} if fmt == "csv" else opts
-    probe = spark.read.format(fmt).options(**probe_opts).load(path)
+    typed = typed or fmt != "csv"
+    probe = csv_infer_scan(spark, path) if typed and fmt == "csv" else spark.read.format(fmt).options(**probe_opts).load(path)
     partition_cols = _partition_columns(probe)
     fields = []
     for field in probe.schema.fields:
-        dtype = T.StringType() if (fmt == "csv" or field.name in partition_cols) else field.dataType
+        dtype = field.dataType if typed and field.name not in partition_cols else T.StringType()
         fields.append(f"{_quote(field.name)} {dtype.simpleString()}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(db)}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -87,10 +87,10 @@ def test_copy_into_all_or_nothing(spark, scratch):
     with open(f"{bad}/a.csv", "w") as fh:
         fh.write("customerid,customername,email\n2,Cy,c@example.com\n")
     with open(f"{bad}/b.csv", "w") as fh:
-        fh.write("customerid,customername,email\nN/A,Di,d@example.com\n")
+        fh.write('customerid,customername,email\n3,"Ed\nand\nFlo",e@example.com\nN/A,Di,d@example.com\n')
     table = EJ.create_users_table(spark, location=f"{scratch}/users")
     assert K.copy_into(spark, table, good) == 2
-    with pytest.raises(K.BadLoadError, match="b.csv line 2"):
+    with pytest.raises(K.BadLoadError, match="b.csv line 5"):
         K.copy_into(spark, table, bad)
     rows = sorted(spark.table(table).collect(), key=lambda r: (r.id is None, r.id))
     assert [(r.id, r.name, r.email) for r in rows] == [(1, "Ann", "a@example.com"), (None, "Bo, Jr.", None)]
@@ -105,3 +105,12 @@ def test_csv_scan_round_trips_quotes_and_newlines(spark, scratch):
     csv_sink(df, f"{scratch}/docs/nested")
     back = csv_scan(spark, f"{scratch}/docs").collect()
     assert [tuple(r) for r in back] == [("a,b", 'say "hi"', "line1\nline2", "  padded  ")]
+
+
+def test_typed_crawl_registers_inferred_types(spark, scratch):
+    spark.createDataFrame([(1, 2.5, "a", "x"), (2, 3.0, None, "y")], "n int, v double, t string, day string").write.partitionBy("day").option("header", True).csv(
+        f"{scratch}/typed"
+    )
+    name = S.crawl_table(spark, f"{scratch}/typed", "typed_lake", "readings", typed=True)
+    assert dict(spark.table(name).dtypes) == {"n": "int", "v": "double", "t": "string", "day": "string"}
+    assert sorted(tuple(r) for r in spark.table(name).select("n", "v", "day").collect()) == [(1, 2.5, "x"), (2, 3.0, "y")]
