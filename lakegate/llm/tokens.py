@@ -48,15 +48,18 @@ class WordIds(dict):
         plain = PLAIN_WORD.fullmatch(word)
         if plain is None:
             return None
-        ids = [token.id for piece in plain.groups() if piece for token in self.model.tokenize(piece.translate(self.letters))]
+        ids = [token.id for piece in plain.groups() if piece for token in self.model.tokenize(piece if piece.isascii() else piece.translate(self.letters))]
         return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        lowered = text.lower() if self.by_piece and text[:1].isalpha() else ""
-        ids = self._pieces(lowered) if lowered else None
-        if ids is None:
+        plain = PLAIN_WORD.fullmatch(text.lower()) if self.by_piece and text[:1].isalpha() else None
+        if plain is None:
             ids = self._ids(text)
+        elif plain[1] == text:
+            ids = self._pieces(text)
+        else:  # "Word," has the ids of "word" and then those of ","
+            ids = self[plain[1].encode()] + (self[plain[2].encode()] if plain[2] else b"")
         if len(self) >= self.most:
             self.clear()
         self[word] = ids
