@@ -11,6 +11,8 @@ from lakegate.functions.json import json_string
 from lakegate.functions.text import parse_integer_text
 from lakegate.functions.time import as_of_literal, whole_seconds_between
 from lakegate.operators import events as E
+from lakegate.session import run_folder
+from lakegate.sinks.writers import parquet_sink
 from lakegate.sources.files import read_table
 
 LANDING_BUCKET = "lake-landing-4f2a"
@@ -20,6 +22,14 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.flatten_notifications(read_table(spark, tables_dir, "object_notifications"))
 
 
+def publish(requests: DataFrame, topic: str) -> DataFrame:
+    """Write requests to a new folder of their topic, from which subscribers start the work or send
+    the message, and return what was written."""
+    spark, folder = requests.sparkSession, run_folder(requests.sparkSession, topic)
+    parquet_sink(requests, folder)
+    return spark.read.schema(requests.schema).parquet(folder)
+
+
 def customer_upload_crawl_trigger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One crawl request per object created under the customer landing prefix."""
     r = _records(spark, tables_dir)
@@ -28,9 +38,10 @@ def customer_upload_crawl_trigger(spark: SparkSession, tables_dir: str) -> DataF
         & F.col("event_name").startswith("ObjectCreated:")
         & F.col("object_key").startswith("bronze/customers/")
     )
-    return hits.select(
+    requests = hits.select(
         "message_id", "record_index", "bucket", "object_key", "event_name", F.lit("bronze-customers-crawler").alias("crawler_name")
     )
+    return publish(requests, "crawl-requests")
 
 
 # Notification targets of the lake bucket: (target, event patterns, key prefix, key suffix).
@@ -102,13 +113,14 @@ def sales_upload_workflow_trigger(spark: SparkSession, tables_dir: str) -> DataF
     """One sales-workflow run per matching upload event, carrying the object key."""
     hits = _once(E.match_events(_bus(spark, tables_dir), SALES_UPLOAD_PATTERN))
     v = F.col(E.DETAIL_VARIANT)
-    return hits.select(
+    requests = hits.select(
         F.col("id").alias("event_id"),
         E.parse_event_time(F.col("time")).alias("event_time"),
         F.try_variant_get(v, F.lit("$.bucket.name"), "string").alias("bucket"),
         json_string(v, "$.object.key").alias("object_key"),
         F.lit("sales-workflow").alias("workflow_name"),
     )
+    return publish(requests, "workflow-requests")
 
 
 CRAWL_SUCCESS_RULE = E.EventRule(
@@ -132,7 +144,7 @@ def crawl_success_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     matching = _once(E.match_events(_bus(spark, tables_dir), CRAWL_SUCCESS_RULE.pattern))
     dispatched = E.dispatch_events(matching, [CRAWL_SUCCESS_RULE])
     v = F.col(E.DETAIL_VARIANT)
-    return dispatched.select(
+    requests = dispatched.select(
         F.col("id").alias("event_id"),
         E.parse_event_time(F.col("time")).alias("event_time"),
         json_string(v, "$.crawlerName").alias("crawler_name"),
@@ -140,6 +152,7 @@ def crawl_success_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("input")["catalog_table"].alias("catalog_table"),
         F.col("input")["target"].alias("target"),
     )
+    return publish(requests, "job-requests")
 
 
 JOB_FINAL_STATE_PATTERN = {
@@ -149,9 +162,9 @@ JOB_FINAL_STATE_PATTERN = {
 }
 
 
-def job_state_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final-state events of the customer processing job, as notification-topic messages."""
-    hits = _once(E.match_events(_bus(spark, tables_dir), JOB_FINAL_STATE_PATTERN))
+def final_job_states(events: DataFrame) -> DataFrame:
+    """Final-state events of the customer processing job, once each."""
+    hits = _once(E.match_events(events, JOB_FINAL_STATE_PATTERN))
     v = F.col(E.DETAIL_VARIANT)
     return hits.select(
         F.col("id").alias("event_id"),
@@ -164,6 +177,11 @@ def job_state_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def job_state_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final states of the customer processing job, as notification-topic messages."""
+    return publish(final_job_states(_bus(spark, tables_dir)), "job-alerts")
+
+
 # Precedence of job states reported at the same instant: final states beat RUNNING, which
 # beats STARTING.
 FINAL_JOB_STATES = ["SUCCEEDED", "FAILED", "TIMEOUT", "STOPPED"]

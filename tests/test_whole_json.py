@@ -29,7 +29,7 @@ def test_logs_and_notifications_with_trailing_text_give_no_rows(spark):
 
 
 def test_bus_filters_reach_the_scan_and_messages_are_parsed_once(spark, tables):
-    plan = event_jobs.job_state_alerts(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    plan = event_jobs.final_job_states(read_table(spark, tables, "bus_events"))._jdf.queryExecution().executedPlan().toString()
     pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
     assert "source" in pushed and "detail_type" in pushed
     plan = api_jobs.api_error_rates(spark, tables)._jdf.queryExecution().executedPlan().toString()
