@@ -116,18 +116,24 @@ def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = 10, curves:
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         out = []
         if left.num_rows and right.num_rows:
+            right = right.sort_by("id")
             width = widest(left["vector"], right["vector"])
             ids, points = right["id"].to_numpy(), matrix(right["vector"], width, np.float64)
             squares = (points**2).sum(axis=1)
+            starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+            last = min(k, len(starts)) - 1
             asked = matrix(left["vector"], width, np.float64)
             for query, vector in zip(left["id"].to_numpy(), asked, strict=True):
-                # A fast estimate keeps every row that can be among the k nearest; those are measured.
+                # A fast estimate keeps every row that can be among the k nearest ids; those are measured.
                 estimate = squares - 2 * (points @ vector)
                 estimate[ids == query] = np.inf
                 slack = 1e-9 * (squares.max() + vector @ vector)
-                near = np.flatnonzero((estimate <= np.partition(estimate, min(k, len(ids)) - 1)[min(k, len(ids)) - 1] + slack) & (ids != query))
+                nearest = estimate if len(starts) == len(ids) else np.minimum.reduceat(estimate, starts)
+                near = np.flatnonzero((estimate <= np.partition(nearest, last)[last] + slack) & (ids != query))
                 distance = np.sqrt(((points[near] - vector) ** 2).sum(axis=1))
-                best = np.lexsort((ids[near], distance))[:k]
+                order = np.lexsort((ids[near], distance))
+                # Each id's nearest row comes first in this order; its other rows take no place.
+                best = order[np.sort(np.unique(ids[near][order], return_index=True)[1])[:k]]
                 out.append((np.full(len(best), query), ids[near][best], distance[best]))
         query_ids, vec_ids, scores = [np.concatenate(x) for x in zip(*out, strict=True)] if out else [np.empty(0)] * 3
         return pa.table({"query_id": query_ids.astype(np.int64), "vec_id": vec_ids.astype(np.int64), "score": scores.astype(np.float64)})

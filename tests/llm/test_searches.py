@@ -58,6 +58,19 @@ def test_neighbours_are_exact_distances_and_skip_unusable_vectors(spark, some):
         assert np.allclose([s for s, _ in got], [s for s, _ in want])
 
 
+def test_an_id_with_many_near_rows_takes_one_place(spark, some):
+    crowd = [(1000, [float(n), 0.0, 0.0, 0.0, 0.0, 0.1]) for n in range(1, 31)]
+    rows = vectors(spark, [*some[:60], *crowd, (1001, [1.0, 0.0, 0.0, 0.0, 0.0, 0.0])])
+    nearest = {}
+    for i, v in [*some[:60], *crowd]:
+        if any(v):
+            nearest[i] = min(nearest.get(i, np.inf), float(np.sqrt(((np.array(v) - [1, 0, 0, 0, 0, 0]) ** 2).sum())))
+    found = nearest_neighbours(rows.where("id = 1001"), rows, 10, curves=2, ranges=1).orderBy("rank").collect()
+    want = sorted((d, i) for i, d in nearest.items())[:10]
+    assert [r.vec_id for r in found] == [i for _, i in want]
+    assert np.allclose([r.score for r in found], [d for d, _ in want])
+
+
 def test_neighbours_find_nine_in_ten(spark, data_root):
     rows = read_table(spark, f"{data_root}/sf0.1", "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     table = {r.id: np.array(r.vector, float) for r in rows.collect()}
