@@ -63,8 +63,11 @@ class Curve:
         return np.searchsorted(self.bounds, self.keys(vectors), side="right")
 
 
-def fit_curves(sample: np.ndarray, curves: int, ranges: int, seed: int = 7) -> list[Curve]:
-    """Curves whose grids and key ranges fit a sample of the vectors."""
+def fit_curves(sample: np.ndarray, curves: int, ranges: int, least: int, seed: int = 7) -> list[Curve]:
+    """Curves whose grids and up to ``ranges`` key ranges fit a sample of the vectors.
+
+    Every range holds at least ``least`` sampled vectors, unless the whole sample has fewer.
+    """
     rng, fitted = np.random.default_rng(seed), []
     for _ in range(curves):
         directions = rng.normal(size=(sample.shape[1], DIRECTIONS)) / np.sqrt(max(1, sample.shape[1]))
@@ -74,7 +77,13 @@ def fit_curves(sample: np.ndarray, curves: int, ranges: int, seed: int = 7) -> l
         # The grid is twice as wide as the data, which lie at a random place in it: the shift.
         curve = Curve(directions, low - rng.random(DIRECTIONS) * width, 2 * width / (1 << BITS), np.empty(0, np.int64))
         keys = np.sort(curve.keys(sample))
-        curve.bounds = np.unique(keys[(np.arange(1, ranges) * len(keys)) // ranges])
+        bounds, start = [], 0
+        for bound in np.unique(keys[(np.arange(1, ranges) * len(keys)) // ranges]):
+            end = np.searchsorted(keys, bound)
+            if end - start >= least and len(keys) - end >= least:
+                bounds.append(bound)
+                start = end
+        curve.bounds = np.array(bounds, np.int64)
         fitted.append(curve)
     return fitted
 
@@ -90,14 +99,16 @@ def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int = 10, curves:
 
     Grids and range bounds are fitted on ``sample_rows`` rows; every row is indexed. A query sees
     three of ``ranges`` key ranges on each of ``curves`` curves, so recall holds as tables grow and
-    work grows with queries times rows; more ranges are faster and find less.
+    work grows with queries times rows; more ranges are faster and find less. Small tables have
+    fewer ranges, each with more than k ids, so a table of a few ids is searched whole.
     """
     usable = F.col("id").isNotNull() & finite_vector(F.col("vector")) & F.exists("vector", lambda x: x != 0)
     side = lambda frame: frame.where(usable).select(F.col("id").cast("long"), F.col("vector").cast("array<double>"))
     queries, rows = side(queries), side(rows)
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toArrow()
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()
     width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    fitted = fit_curves(matrix(sample["vector"], width, np.float64), curves, ranges) if sample.num_rows else []
+    one_per_id = np.unique(sample["id"].to_numpy(), return_index=True)[1]
+    fitted = fit_curves(matrix(sample["vector"], width, np.float64)[one_per_id], curves, ranges, k + 1) if sample.num_rows else []
 
     def place(reach: int):
         def placed(batches):

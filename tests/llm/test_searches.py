@@ -71,6 +71,13 @@ def test_an_id_with_many_near_rows_takes_one_place(spark, some):
     assert np.allclose([r.score for r in found], [d for d, _ in want])
 
 
+def test_neighbours_in_a_small_table_are_all_found(spark):
+    rng = np.random.default_rng(5)
+    rows = vectors(spark, [(n, [float(x) for x in rng.normal(size=64)]) for n in range(11)])
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(rows, rows, 10).collect()}
+    assert found == {(a, b) for a in range(11) for b in range(11) if a != b}
+
+
 def test_neighbours_find_nine_in_ten(spark, data_root):
     rows = read_table(spark, f"{data_root}/sf0.1", "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     table = {r.id: np.array(r.vector, float) for r in rows.collect()}
