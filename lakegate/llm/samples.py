@@ -15,7 +15,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
     """Up to ``most`` labelled documents (doc_id, text, label), picked by a hash of their id.
 
     ``usable`` selects the labels that may be learnt from. Null ids and labels are left out, and an
-    id that repeats counts once. Only the picked ids are broadcast.
+    id that repeats counts once, in either table: with its highest label and its first text in
+    byte order. Only the picked ids are broadcast.
     """
     picked = (
         labels.where(usable & F.col("doc_id").isNotNull() & F.col(label).isNotNull())
@@ -25,4 +26,4 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
         .limit(most)
     )
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(F.broadcast(picked), "doc_id")
+    return texts.join(F.broadcast(picked), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("doc_id", "text", "label")

@@ -13,6 +13,7 @@ import corpus_pipeline
 from lakegate.llm.jobs import learnable, quality_scores, toxicity_scores
 from lakegate.llm.language_model import score_texts
 from lakegate.llm.quality import fit, fit_quality, with_quality
+from lakegate.llm.samples import labelled_sample
 from lakegate.llm.simhash import close_links, component_roots, drop_near_duplicates, near_duplicates
 from lakegate.llm.toxicity import fit_label_model, fit_toxicity, terms, with_toxicity
 from lakegate.sources.files import read_table
@@ -173,3 +174,11 @@ def test_few_voters_suffice_where_most_are_silent():
         votes[text, rng.choice(12, speaking, replace=False)] = 1
     toxic = fit_label_model(votes, prior=0.1).posterior(votes) >= 0.5
     assert toxic[:40].all() and not toxic[40:].any()
+
+
+def test_a_repeated_document_is_learnt_from_once(spark):
+    # Made-up documents: one id has many rows.
+    documents = spark.createDataFrame([(1, f"copy {n}") for n in range(10, 60)] + [(2, "other"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 0), (2, 0), (3, 0)], "doc_id long, toxic int")
+    sample = labelled_sample(documents, labels, "toxic", F.lit(True), 100).collect()
+    assert sorted(map(tuple, sample)) == [(1, "copy 10", 1.0), (2, "other", 0.0), (3, "", 0.0)]
