@@ -75,7 +75,7 @@ def validate_load(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
 
 
 def read_load_files(spark: SparkSession, paths: str | Sequence[str], n_columns: int) -> DataFrame:
-    """Read CSV load files as text by column position, with the source file and malformed rows."""
+    """Read CSV load files as text by column position, with the source file's path and malformed rows."""
     fields = [T.StructField(f"c{i}", T.StringType()) for i in range(n_columns)]
     schema = T.StructType(fields + [T.StructField("_corrupt_record", T.StringType())])
     reader = (
@@ -93,7 +93,7 @@ def read_load_files(spark: SparkSession, paths: str | Sequence[str], n_columns:
     # more for each newline that its quoted fields hold.
     text = F.coalesce("_corrupt_record", F.concat_ws("", *(f"c{i}" for i in range(n_columns))))
     lines = F.length(text) - F.length(F.replace(text, F.lit("\n"))) + 1
-    return df.select("*", F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("__rid"), lines.alias("__lines"))
+    return df.select("*", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("__rid"), lines.alias("__lines"))
 
 
 def copy_into(spark: SparkSession, table: str, paths: str | Sequence[str]) -> int:

@@ -69,7 +69,7 @@ def auto_copy(
 
     Columns are taken by position and headers skipped. In every batch, rows are validated
     against the table (:func:`lakegate.sinks.tables.validate_load`); files with any bad row are
-    recorded in ``rejects`` with the reason, the rest are inserted. The table is partitioned by
+    recorded in ``rejects`` by full path with the reason, the rest are inserted. The table is partitioned by
     ``load_id`` (the batch id) and each batch overwrites only its own partition (a static
     partition insert), so a replayed batch after a crash leaves no duplicates.
     """
@@ -86,7 +86,7 @@ def auto_copy(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.csv(source).withColumn("file", F.col("_metadata.file_name"))
+    stream = reader.csv(source).withColumn("file", F.col("_metadata.file_path"))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         checked = validate_load(batch.sparkSession, batch, table).persist()

@@ -96,6 +96,19 @@ def test_copy_into_all_or_nothing(spark, scratch):
     assert [(r.id, r.name, r.email) for r in rows] == [(1, "Ann", "a@example.com"), (None, "Bo, Jr.", None)]
 
 
+def test_rejected_load_names_the_line_within_its_own_file(spark, scratch):
+    import os
+
+    # Made-up load files of one name: the second has a non-integer id on its second line.
+    for folder, rows in (("1", "1,Ann,\n2,Bo,\n3,Cy,\n" * 9), ("2", "N/A,Di,\n")):
+        os.makedirs(f"{scratch}/load/{folder}")
+        with open(f"{scratch}/load/{folder}/a.csv", "w") as fh:
+            fh.write("customerid,customername,email\n" + rows)
+    table = EJ.create_users_table(spark, location=f"{scratch}/users")
+    with pytest.raises(K.BadLoadError, match="/2/a.csv line 2:"):
+        K.copy_into(spark, table, f"{scratch}/load")
+
+
 def test_csv_scan_round_trips_quotes_and_newlines(spark, scratch):
     from lakegate.sinks.writers import csv_sink
     from lakegate.sources.files import csv_scan
