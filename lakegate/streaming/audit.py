@@ -2,15 +2,82 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lakegate.operators.logs import PLAN_RATES, access_log_table, breaches_from_counts
 from lakegate.streaming.runtime import start_with_state_partitions
 
+OPEN_LINES = "log_id ARRAY<STRING>, second ARRAY<LONG>, on_route ARRAY<BOOLEAN>"
+SLOTS = 8  # groups that share the seconds of one key
+BUCKET_COUNTS = "api_key STRING, second LONG, key_requests LONG, route_requests LONG"
+
+
+def bucket_counts(requests: DataFrame, lateness_minutes: int, route_method: str, route_path: str) -> DataFrame:
+    """On-time requests per key and second, each bucket emitted once.
+
+    The watermark follows ``ingested_at``, which the log service stamps, so a client or gateway
+    clock that runs ahead cannot close the buckets of others. It trails by the lateness bound, so
+    lines may be read out of order by as much. A bucket closes when the watermark has passed its
+    end by the lateness bound. Until then its lines are kept by ``log_id``, so a redelivered one
+    counts once.
+    """
+    on_time = F.col("ingested_at") <= F.col("request_time") + F.make_interval(mins=F.lit(lateness_minutes))
+    # The filter depends on ingested_at, which keeps it above the watermark: lines without a key
+    # or a request time must move the watermark too.
+    keyed = (
+        requests.withWatermark("ingested_at", f"{lateness_minutes * 60 + 1} seconds")
+        .withColumn("api_key", F.when(on_time, F.col("api_key")))
+        .where(F.col("api_key").isNotNull())
+        .select(
+            "api_key",
+            F.unix_seconds("request_time").alias("second"),
+            F.pmod(F.unix_seconds("request_time"), F.lit(SLOTS)).alias("slot"),
+            F.col("log_id").cast("string").alias("log_id"),
+            "ingested_at",
+            F.coalesce((F.col("http_method") == route_method) & (F.col("resource_path") == route_path), F.lit(False)).alias("on_route"),
+        )
+    )
+
+    def closes(second: int) -> int:
+        return (second + 1 + lateness_minutes * 60) * 1000
+
+    def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        watermark = state.getCurrentWatermarkMs()
+        lines = {i: (int(second), bool(routed)) for i, second, routed in zip(*state.get)} if state.exists else {}
+        for batch in batches:
+            for log_id, second, routed in zip(batch["log_id"], batch["second"], batch["on_route"]):
+                if closes(int(second)) >= watermark:
+                    lines.setdefault(log_id, (int(second), bool(routed)))
+        still_open, closed = {}, {}
+        for log_id, (second, routed) in lines.items():
+            if closes(second) >= watermark:
+                still_open[log_id] = (second, routed)
+            else:
+                total = closed.setdefault(second, [0, 0])
+                total[0] += 1
+                total[1] += routed
+        if still_open:
+            seconds, routes = zip(*still_open.values())
+            state.update((list(still_open), list(seconds), list(routes)))
+            state.setTimeoutTimestamp(closes(min(seconds)))
+        elif state.exists:
+            state.remove()
+        if closed:
+            rows = [(key[0], second, *total) for second, total in closed.items()]
+            yield pd.DataFrame(rows, columns=["api_key", "second", "key_requests", "route_requests"])
+
+    return (
+        keyed.groupBy("api_key", "slot")
+        .applyInPandasWithState(count, BUCKET_COUNTS, OPEN_LINES, "append", GroupStateTimeout.EventTimeTimeout)
+        .select("api_key", F.timestamp_seconds("second").alias("bucket_start"), "key_requests", "route_requests")
+    )
+
 
 def rate_breach_stream(
     logs: DataFrame,
@@ -29,25 +96,13 @@ def rate_breach_stream(
     """Audit one-second rate breaches from a log stream read in ingestion order.
 
     Requests ingested more than ``lateness_minutes`` after their request time are late and
-    ignored. The watermark on request time trails by the same bound (plus the bucket), so a
-    bucket is emitted once no on-time request can still reach it, and never revised.
-    Redelivered log lines are dropped within the watermark. Each emitted batch of buckets is
-    joined to the key table and written to its own ``batch_id`` partition (idempotent replays).
+    ignored. A bucket is emitted once no on-time request can still reach it, and never revised
+    (:func:`bucket_counts`). Each emitted batch of buckets is joined to the key table and written
+    to its own ``batch_id`` partition (idempotent replays).
     """
     requests = access_log_table(logs, dedupe=False, keep=["ingested_at"])
-    on_time = requests.where(
-        F.col("request_time").isNotNull()
-        & (F.col("ingested_at") <= F.col("request_time") + F.make_interval(mins=F.lit(lateness_minutes)))
-    ).withWatermark("request_time", f"{lateness_minutes * 60 + 1} seconds")
+    counts = bucket_counts(requests, lateness_minutes, route_method, route_path)
     route = f"{route_method} {route_path}"
-    on_route = (F.col("http_method") == route_method) & (F.col("resource_path") == route_path)
-    counts = (
-        on_time.dropDuplicatesWithinWatermark(["log_id"])
-        .where(F.col("api_key").isNotNull())
-        .groupBy("api_key", F.window("request_time", "1 second").alias("w"))
-        .agg(F.count(F.lit(1)).alias("key_requests"), F.count_if(on_route).alias("route_requests"))
-        .select("api_key", F.col("w.start").alias("bucket_start"), "key_requests", "route_requests")
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         breaches = breaches_from_counts(batch, keys, rates, route, route_plan, route_rate)

@@ -1,10 +1,45 @@
 """Streaming jobs on small made-up inputs that arrive file by file."""
 
+import json
 import os
 
+from pyspark.sql import functions as F
+
 from lakegate.sinks.tables import create_typed_table
+from lakegate.streaming.audit import rate_breach_stream
 from lakegate.streaming.ingest import auto_copy
 
+LOGS = "log_id long, log_group string, log_stream string, ts timestamp, ingested_at timestamp, message string"
+
+
+def land(df, folder, n):
+    """Write one file that the file source takes after those landed before it."""
+    df.coalesce(1).write.parquet(f"{folder}/step={n}")
+    for name in os.listdir(f"{folder}/step={n}"):
+        os.utime(f"{folder}/step={n}/{name}", (1_700_000_000 + n * 10,) * 2)
+
+
+def gateway_lines(spark, lines):
+    """Made-up gateway log lines from (log_id, ingested_at, requestTime, key)."""
+    rows = [(i, "/gateway/a", "s", at, json.dumps({"requestTime": asked, "apiKey": key, "httpMethod": "GET", "resourcePath": "/x"})) for i, at, asked, key in lines]
+    df = spark.createDataFrame(rows, "log_id long, log_group string, log_stream string, at string, message string")
+    at = F.to_timestamp("at")
+    return df.select("log_id", "log_group", "log_stream", at.alias("ts"), at.alias("ingested_at"), "message")
+
+
+def test_a_clock_far_ahead_hides_no_breach(spark, scratch):
+    landing = f"{scratch}/logs"
+    burst = [(n, "2024-05-01 10:01:00", "01/May/2024:10:00:59 +0000", "k") for n in range(10, 40)]
+    land(gateway_lines(spark, [(1, "2024-05-01 10:00:00", "01/Jan/2031:00:00:00 +0000", "k")]), landing, 0)
+    land(gateway_lines(spark, burst[:20]), landing, 1)
+    land(gateway_lines(spark, burst[15:]), landing, 2)  # five lines are delivered again
+    land(gateway_lines(spark, [(99, "2024-05-01 11:00:00", "01/May/2024:11:00:00 +0000", None)]), landing, 3)
+    logs = spark.readStream.schema(LOGS).option("maxFilesPerTrigger", 1).parquet(landing)
+    keys = spark.createDataFrame([("k", "basic")], "api_key string, plan string")
+    rate_breach_stream(logs, keys, f"{scratch}/breaches", f"{scratch}/checkpoint", state_partitions=2).awaitTermination()
+    found = spark.read.parquet(f"{scratch}/breaches").select("api_key", F.col("bucket_start").cast("string"), "requests", "rate_limit")
+    assert [tuple(r) for r in found.collect()] == [("k", "2024-05-01 10:00:59", 30, 25)]
+
 
 def test_auto_copy_tells_files_of_one_name_apart(spark, scratch):
     # Made-up load files: both are called a.csv, and one has a non-integer id.
