@@ -35,7 +35,7 @@ class _Model:
         self.after_one, self.after_two = np.zeros(alphabet, np.int64), np.zeros(SLOTS, np.int64)
         self.weights = np.tile(np.array([4, 2, 8], np.int64), (32, 1))
         self.counts, self.age, self.reads = np.ones(alphabet, np.int64), 0, reads
-        self.bits = max(19, alphabet.bit_length() + 2)
+        self.bits = max(19, (alphabet - 1).bit_length() + 2)
         self.total_bits = U(MIX_BITS + self.bits)
         self.ends = np.zeros(alphabet + 1, np.int64)
         self._mix()
@@ -107,6 +107,17 @@ def _lanes(n_ids: int) -> tuple[int, int]:
     return -(-n_ids // length), length
 
 
+def closing_words(low: np.ndarray) -> list[np.ndarray]:
+    """The three words that end each lane.
+
+    A lane's last interval starts at ``low`` and is at least LEAST wide. The words name a point so
+    near its start that whatever the decoder reads as the fourth word leaves it inside.
+    """
+    fourth = (U(1) << SHIFT) - U(1)
+    rest = (low + fourth) & ~fourth
+    return [(rest >> U(down)).astype(np.uint16) for down in (48, 32, 16)]
+
+
 def encode_block(ids: np.ndarray) -> bytes:
     """One self-contained block of ids (any number, each from 0 to LARGEST_ID)."""
     ids = np.ascontiguousarray(ids, "<i4")
@@ -139,8 +150,7 @@ def encode_block(ids: np.ndarray) -> bytes:
             written.append((settled, (base >> U(48)).astype(np.uint16)))
         model.learn(now, outcome, said)
         before, last = last, now
-    rest, every = (lanes.low + (LEAST - U(1))) & ~(LEAST - U(1)), np.arange(n_lanes)
-    written += [(every, (rest >> U(48)).astype(np.uint16)), (every, (rest >> U(32)).astype(np.uint16))]
+    written += [(np.arange(n_lanes), words) for words in closing_words(lanes.low)]
     places, words = (np.concatenate(x) for x in zip(*written, strict=True))
     words = words[np.argsort(places.astype(np.uint16) if n_lanes < 1 << 16 else places, kind="stable")]
     sizes = np.bincount(places, minlength=n_lanes).astype("<u4")
@@ -157,7 +167,7 @@ def decode_block(block: bytes) -> np.ndarray:
         return np.empty(0, np.int32)
     length = _lanes(n_ids)[1]
     sizes = np.frombuffer(block, "<u4", n_lanes, HEADER.size).astype(np.int64)
-    # A lane may look a few words beyond its own end; what stands there does not matter.
+    # A lane looks one word beyond its own end; what stands there does not matter.
     words = np.zeros(n_words + 8 * length, np.uint64)
     words[:n_words] = np.frombuffer(block, "<u2", n_words, HEADER.size + 4 * n_lanes)
     at = np.cumsum(sizes) - sizes

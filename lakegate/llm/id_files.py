@@ -70,7 +70,10 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     def documents(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                ids = decode_block(batch["payload"][row].as_py())
+                try:
+                    ids = decode_block(batch["payload"][row].as_py())
+                except ValueError as error:
+                    raise ValueError(f"part {batch['part'][row]}, block {batch['block'][row]}: {error}") from error
                 lengths = np.array(batch["lengths"][row].as_py(), np.int64)
                 ends = np.cumsum(lengths)
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip(ends - lengths, ends, strict=True)]

@@ -142,7 +142,7 @@ def _answer(asked: pa.Table) -> pa.Table:
     counts = np.concatenate([_unpack(x) for x in asked["counts"].to_pylist()])
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(place, counts, len(distinct)).astype(np.uint64)
-    answers = np.split(np.minimum(totals, np.uint64(0xFFFFFFFF)).astype(np.uint32)[place], np.cumsum([len(k) for k in keys])[:-1])
+    answers = np.split(totals[place], np.cumsum([len(k) for k in keys])[:-1])
     known_words = int(((totals > 0) & (distinct & np.uint64(1) == 0)).sum())
     vocabulary = [known_words] + [0] * (len(keys) - 1)
     return pa.table({"chunk": asked["chunk"], "bucket": asked["bucket"], "totals": pa.array(map(_pack, answers), pa.binary()), "vocabulary": pa.array(vocabulary, pa.int64())})

@@ -118,11 +118,11 @@ def fit_quality(documents: DataFrame, labels: DataFrame, usable: Column, fit_row
     return fit(x.reshape(sample.num_rows, -1) if sample.num_rows else np.empty((0, len(features(b"")))), sample["label"].to_numpy())
 
 
-def with_quality(documents: DataFrame, machine: FactorisationMachine) -> DataFrame:
-    """The documents with a ``score`` from 0 to 1, higher for better texts.
+def with_quality(documents: DataFrame, machine: FactorisationMachine, column: str = "score") -> DataFrame:
+    """The documents with a score from 0 to 1 in ``column``, higher for better texts.
 
     Only the text is read; null counts as empty. Rows are neither dropped nor merged, and all other
-    columns stay.
+    columns stay; one named like ``column`` is replaced.
     """
 
     @F.arrow_udf("double")
@@ -133,4 +133,4 @@ def with_quality(documents: DataFrame, machine: FactorisationMachine) -> DataFra
             scores.append(machine.scores(np.stack([features(text or b"") for text in part])))
         return pa.array(np.concatenate([*scores, np.empty(0)]), pa.float64())
 
-    return documents.withColumn("score", score("text"))
+    return documents.withColumn(column, score("text"))

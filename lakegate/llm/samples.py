@@ -27,3 +27,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
     )
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.join(F.broadcast(picked), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("doc_id", "text", "label")
+
+
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of the table has it in any case."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

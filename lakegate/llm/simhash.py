@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from lakegate.llm.samples import free_name
 from lakegate.session import run_folder
 
 SEED, BITS = 42, 64
@@ -55,15 +56,15 @@ def fingerprints(texts: list[bytes | None], shingle: int) -> np.ndarray:
     return out.view(np.int64)
 
 
-def with_fingerprints(documents: DataFrame, shingle: int = 4) -> DataFrame:
-    """The documents with a ``simhash`` column."""
+def with_fingerprints(documents: DataFrame, shingle: int = 4, column: str = "simhash") -> DataFrame:
+    """The documents with their fingerprints in ``column``."""
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
         parts = [fingerprints(texts[n : n + TEXTS_AT_ONCE].cast(pa.binary()).to_pylist(), shingle) for n in range(0, len(texts), TEXTS_AT_ONCE)]
         return pa.array(np.concatenate([*parts, np.empty(0, np.int64)]))
 
-    return documents.withColumn("simhash", simhash("text"))
+    return documents.withColumn(column, simhash("text"))
 
 
 def block_masks(distance: int, shared: int) -> list[int]:
@@ -190,8 +191,9 @@ def drop_near_duplicates(documents: DataFrame, shingle: int = 4, distance: int =
     """
     columns = documents.columns
     spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "simhash")
-    with_fingerprints(documents, shingle).write.parquet(folder)
+    own_print = free_name(documents, "simhash")
+    with_fingerprints(documents, shingle, own_print).write.parquet(folder)
     hashed = spark.read.parquet(folder)
-    kept = _groups(hashed.select("doc_id", "simhash"), distance).where("simhash = kept").select("simhash", F.col("component_id").alias("kept_id"))
-    own = (hashed["simhash"] == kept["simhash"]) & hashed["doc_id"].eqNullSafe(kept["kept_id"])
-    return hashed.join(kept, own, "left_semi").dropDuplicates(["simhash", "doc_id"]).select(*columns)
+    kept = _groups(hashed.select("doc_id", F.col(own_print).alias("simhash")), distance).where("simhash = kept").select("simhash", F.col("component_id").alias("kept_id"))
+    own = (hashed[own_print] == kept["simhash"]) & hashed["doc_id"].eqNullSafe(kept["kept_id"])
+    return hashed.join(kept, own, "left_semi").dropDuplicates([own_print, "doc_id"]).select(*columns)

@@ -153,15 +153,15 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, usable: Column, fit_ro
     return ToxicityModel(dict(zip(chosen, weights[:-1].tolist(), strict=True)), float(weights[-1]))
 
 
-def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The documents with a ``score`` from 0 to 1, higher for likelier toxic texts.
+def with_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
+    """The documents with a score from 0 to 1 in ``column``, higher for likelier toxic texts.
 
     Only the text is read, whole; null counts as empty. Rows are neither dropped nor merged, and
-    all other columns stay.
+    all other columns stay; one named like ``column`` is replaced.
     """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array([model.score(text or b"") for text in texts.cast(pa.binary()).to_pylist()], pa.float64())
 
-    return documents.withColumn("score", score("text"))
+    return documents.withColumn(column, score("text"))

@@ -5,13 +5,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lakegate.llm.jobs import learnable, quality_scores, toxicity_scores
-from lakegate.llm.language_model import score_texts
+from lakegate.llm.language_model import _answer, _pack, _unpack, score_texts
 from lakegate.llm.quality import fit, fit_quality, with_quality
 from lakegate.llm.samples import labelled_sample
 from lakegate.llm.simhash import close_links, component_roots, drop_near_duplicates, near_duplicates
@@ -68,8 +69,8 @@ def test_groups_match_brute_force(spark, copies):
     prints = [plain_simhash(t) for t in copies]
     assert [int(r.fingerprint, 16) for r in rows] == prints
     assert [r.component_id for r in rows] == components(prints, 4)
-    kept = sorted(r.doc_id for r in drop_near_duplicates(frame.drop("simhash")).collect())
-    assert kept == sorted(set(components(prints, 4)))
+    kept = drop_near_duplicates(frame).collect()
+    assert sorted(r.doc_id for r in kept) == sorted(set(components(prints, 4))) and {r.simhash for r in kept} == {"c"}
     assert near_duplicates(frame.limit(0)).count() == 0
 
 
@@ -121,6 +122,12 @@ def test_language_model(spark):
     assert score_texts(frame.limit(2), F.lit(True), F.lit(True)).where("isnan(score) or score > 0").count() == 0
 
 
+def test_totals_beyond_32_bits_are_exact():
+    most, keys = 2**32 - 1, _pack(np.array([4, 2], np.uint64))  # keys 4 and 6, as steps
+    asked = pa.table({"chunk": [1, 2, 3], "bucket": [0] * 3, "keys": [keys] * 3, "counts": [_pack(np.array([most, n], np.uint32)) for n in (1, 2, 0)]})
+    assert [_unpack(t).tolist() for t in _answer(asked)["totals"].to_pylist()] == [[3 * most, 3]] * 3
+
+
 @pytest.mark.parametrize("job, label, least", [(quality_scores, "quality", 0.97), (toxicity_scores, "toxic", 0.97)])
 def test_classifiers_on_held_out_labels(spark, data_root, job, label, least):
     tables = f"{data_root}/sf0.1"
@@ -150,10 +157,11 @@ def test_pairwise_terms_equal_the_plain_sum():
 
 
 def test_pipeline_stages_on_odd_tables(spark, odd_tables):
-    documents = read_table(spark, odd_tables, "documents")
+    documents = read_table(spark, odd_tables, "documents").withColumns({"score": F.lit("own"), "simhash": F.lit("own")})
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, documents, odd_tables)
         assert kept.columns == documents.columns
+        assert kept.where("score != 'own' or simhash != 'own'").isEmpty()
         before, documents = documents, kept.persist()
         assert 0 < documents.count() < before.count(), name
     packed = corpus_pipeline.pack(spark, documents, odd_tables)

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from lakegate.llm.bpe import encode_texts, encoder, round_trip_digests
 from lakegate.llm.chat import chat_digests, format_chats
-from lakegate.llm.id_coder import decode_block, encode_block
+from lakegate.llm.id_coder import LARGEST_ID, LEAST, closing_words, decode_block, encode_block
 from lakegate.llm.id_files import read_ids, write_ids
 from lakegate.llm.jobs import word_tokenizer
 from lakegate.llm.packing import Capacity, best_fit, pack_documents
@@ -70,6 +70,20 @@ def test_blocks_of_ids_round_trip(size, alphabet, seed):
     assert (decode_block(encode_block(ids)) == ids).all()
 
 
+def test_a_lane_ends_inside_its_interval_whatever_follows():
+    low = np.r_[np.random.default_rng(0).integers(0, 2**64 - 2**33, 10_000, np.uint64), np.uint64(0), np.uint64(2**64 - 2**32)]
+    for follows in (0, 0xFFFF):
+        first, second, third = (words.astype(object) for words in closing_words(low))
+        point = (first << 48) + (second << 32) + (third << 16) + follows
+        assert ((low.astype(object) <= point) & (point < low.astype(object) + int(LEAST))).all()
+
+
+def test_the_largest_id_round_trips():
+    ids = np.random.default_rng(2).integers(LARGEST_ID - 70_000, LARGEST_ID + 1, 20_000).astype(np.int32)
+    ids[0] = LARGEST_ID
+    assert (decode_block(encode_block(ids)) == ids).all()
+
+
 def test_damaged_blocks_are_refused():
     block = bytearray(encode_block(np.arange(2000, dtype=np.int32)))
     block[-900] ^= 255
