@@ -8,10 +8,12 @@ columns of documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakegate.llm.jobs import KEEP_QUALITY, REJECT_TOXIC, learnable, word_tokenizer
 from lakegate.llm.packing import pack_documents
 from lakegate.llm.quality import fit_quality, with_quality
+from lakegate.llm.samples import free_name
 from lakegate.llm.simhash import drop_near_duplicates
 from lakegate.llm.toxicity import fit_toxicity, with_toxicity
 from lakegate.session import run_folder
@@ -21,13 +23,15 @@ from lakegate.sources.files import read_table
 def keep_quality(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     machine = fit_quality(documents, read_table(spark, tables_dir, "labels"), learnable())
-    return with_quality(documents, machine).where(f"score >= {KEEP_QUALITY}").select(*documents.columns)
+    score = free_name(documents, "score")
+    return with_quality(documents, machine, score).where(F.col(score) >= KEEP_QUALITY).select(*documents.columns)
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
     model = fit_toxicity(documents, read_table(spark, tables_dir, "labels"), learnable())
-    return with_toxicity(documents, model).where(f"score < {REJECT_TOXIC}").select(*documents.columns)
+    score = free_name(documents, "score")
+    return with_toxicity(documents, model, score).where(F.col(score) < REJECT_TOXIC).select(*documents.columns)
 
 
 def drop_copies(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
