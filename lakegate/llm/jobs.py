@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm import bpe, id_files, language_model, neighbours, packing, quality, simhash, top_k, toxicity
+from lakegate.llm import bpe, id_files, language_model, mixing, neighbours, packing, quality, resampling, simhash, top_k, toxicity
 from lakegate.llm.blocks import finite_vector
 from lakegate.llm.samples import text_crc
 from lakegate.session import run_folder
@@ -85,3 +85,15 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     scored = quality.with_quality(documents.select("doc_id", "text"), quality.fit_quality(documents, labels, learnable()))
     return scored.select("doc_id", (~learnable()).alias("held_out"), "score", (F.col("score") >= KEEP_QUALITY).cast("int").alias("predicted"))
+
+
+def likeness_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the tenth drawn by it."""
+    return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), percent=10)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix takes in which the sources weigh 5, 2, 1, 5, 2, 1 and so on."""
+    weigh = lambda names: [(5, 2, 1)[n % 3] for n in range(len(names))]
+    pieces = mixing.mix_sources(read_table(spark, tables_dir, "documents"), weigh)
+    return pieces.groupBy("row", "doc_id", "size", "source_size", "target").agg(F.sum("length").alias("taken")).drop("row")
