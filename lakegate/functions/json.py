@@ -19,11 +19,13 @@ def parse_json_object(text: Column) -> Column:
     """VARIANT of ``text`` when the whole of it is one JSON object; null for anything else.
 
     The parser stops after the first value, so the text is parsed as the first element of an
-    array with a marker behind it: text after the object, or a second object, moves or breaks
-    the marker. Valid JSON whose first non-blank character is ``{`` is an object.
+    array with a marker behind it, which must be the second and last element: text after the
+    object moves or breaks the marker. Valid JSON whose first non-blank character is ``{`` is an
+    object.
     """
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
-    whole = lambda v: F.when(F.try_variant_get(v, F.lit("$[1]"), "string") == END_MARK, F.try_variant_get(v, F.lit("$[0]"), "variant"))
+    marked = lambda v: (F.try_variant_get(v, F.lit("$[1]"), "string") == END_MARK) & json_variant(v, "$[2]").isNull()
+    whole = lambda v: F.when(marked(v), json_variant(v, "$[0]"))
     return F.when(text.rlike(r"^\s*\{"), bind(framed, whole))
 
 

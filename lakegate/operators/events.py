@@ -327,6 +327,36 @@ def admit_messages(
     return df.withColumn("label", label)
 
 
+def unprocessed_messages(failed: DataFrame, received: DataFrame) -> DataFrame:
+    """Failed messages that no delivery ever processed: one row per message, ready to be sent again.
+
+    ``failed`` is the dead-letter table and ``received`` the deliveries; a delivery is a message_id
+    with its receive_count. One that was received and is not in ``failed`` succeeded. Returns
+    message_id, queue, failures, last_failed_at, last_error and body, the latter ones from the
+    failed delivery with the largest receive_count.
+    """
+    key = ["message_id", "receive_count"]
+    letter = F.struct("failed_at", "queue", "error", "original_body")
+    letters = failed.select(*key, letter.alias("letter"))
+    # Only ids of the received messages are needed, not their bodies.
+    seen = received.select(*key, F.lit(None).cast(letters.schema["letter"].dataType).alias("letter"))
+    deliveries = letters.union(seen).groupBy(*key).agg(F.max("letter").alias("letter"))
+    failure = F.col("letter").isNotNull()
+    messages = deliveries.groupBy("message_id").agg(
+        F.count_if(failure).alias("failures"),
+        F.count_if(~failure).alias("successes"),
+        F.max_by("letter", F.when(failure, F.col("receive_count"))).alias("last"),
+    )
+    return messages.where((F.col("failures") > 0) & (F.col("successes") == 0)).select(
+        "message_id",
+        "last.queue",
+        "failures",
+        F.col("last.failed_at").alias("last_failed_at"),
+        F.col("last.error").alias("last_error"),
+        F.col("last.original_body").alias("body"),
+    )
+
+
 def process_messages(df: DataFrame, transform, body: str = "body", key: str = "message_id") -> DataFrame:
     """Apply a Column ``transform`` to each body: ``status`` success with ``result``, or
     failure with ``error`` and the ``original_body``.

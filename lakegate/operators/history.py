@@ -47,6 +47,33 @@ def state_as_of(
     return latest_state(changes.where(F.col(ts) <= as_of_literal(at)), keys, seq, op)
 
 
+def restore_plan(
+    changes: DataFrame,
+    keys: Sequence[str],
+    attributes: Sequence[str],
+    at: str | datetime,
+    ts: str = "ts",
+    seq: str = "seq",
+    op: str = "op",
+    remove_value: str = "REMOVE",
+) -> DataFrame:
+    """The writes and deletes that turn the current table back into the one at ``at`` (inclusive).
+
+    Returns the keys, ``action`` and ``attributes``: PUT carries the past values of an item that is
+    gone or has others now, DELETE names an item that did not exist then. Nulls are equal to each
+    other, and so are NaNs. One aggregation over the changes finds both states of every key.
+    """
+    image = F.struct(F.when(F.col(op) != remove_value, F.struct(*attributes)).alias("item"))
+    past = F.col(ts) <= as_of_literal(at)
+    states = changes.groupBy(*keys).agg(
+        F.max_by(image, F.col(seq))["item"].alias("__now"),
+        F.max_by(image, F.when(past, F.col(seq)))["item"].alias("__then"),
+    )
+    action = F.when(F.col("__then").isNotNull(), F.lit("PUT")).otherwise(F.lit("DELETE"))
+    changed = states.where(~F.col("__then").eqNullSafe(F.col("__now")))
+    return changed.select(*keys, action.alias("action"), *[F.col("__then")[a].alias(a) for a in attributes])
+
+
 def previous_within(
     df: DataFrame,
     keys: Sequence[str],

@@ -11,6 +11,7 @@ from lakegate.functions.json import json_string
 from lakegate.functions.text import parse_integer_text
 from lakegate.functions.time import as_of_literal, whole_seconds_between
 from lakegate.operators import events as E
+from lakegate.operators.timeline import with_following
 from lakegate.session import run_folder
 from lakegate.sinks.writers import parquet_sink
 from lakegate.sources.files import read_table
@@ -182,6 +183,31 @@ def job_state_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish(final_job_states(_bus(spark, tables_dir)), "job-alerts")
 
 
+CUSTOMER_UPLOAD_PATTERN = {
+    "source": ["svc.objects"],
+    "detail-type": ["Object Created"],
+    "detail": {"bucket": {"name": [LANDING_BUCKET]}, "object": {"key": [{"prefix": "bronze/customers/"}]}},
+}
+
+
+def landing_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long every uploaded customer file waited for a crawl and then for the processing job.
+
+    Events share no key: the next successful crawl serves all uploads before it, and the next
+    successful job end all crawls before it. What has not happened yet is null.
+    """
+    bus, when = _bus(spark, tables_dir), E.parse_event_time(F.col("time"))
+    succeeded = {**JOB_FINAL_STATE_PATTERN, "detail": {**JOB_FINAL_STATE_PATTERN["detail"], "state": ["SUCCEEDED"]}}
+    ends = E.match_events(bus, succeeded).select(when.alias("processed_at"))
+    crawls = E.match_events(bus, CRAWL_SUCCESS_RULE.pattern).select(when.alias("crawled_at"))
+    uploads = _once(E.match_events(bus, CUSTOMER_UPLOAD_PATTERN)).select(
+        F.col("id").alias("event_id"), json_string(F.col(E.DETAIL_VARIANT), "$.object.key").alias("object_key"), when.alias("uploaded_at")
+    )
+    served = with_following(crawls, "crawled_at", ends, "processed_at")
+    waited = with_following(uploads.where(F.col("uploaded_at").isNotNull()), "uploaded_at", served, "crawled_at", carry=["processed_at"])
+    return waited.withColumn("wait_seconds", F.floor((F.unix_micros("processed_at") - F.unix_micros("uploaded_at")) / 1_000_000))
+
+
 # Precedence of job states reported at the same instant: final states beat RUNNING, which
 # beats STARTING.
 FINAL_JOB_STATES = ["SUCCEEDED", "FAILED", "TIMEOUT", "STOPPED"]
@@ -377,6 +403,11 @@ def admit_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labelled.select("message_id", "receive_count", "received_at", "label")
 
 
+def dead_letter_redrive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed queue messages that no delivery ever processed, ready to be sent again."""
+    return E.unprocessed_messages(read_table(spark, tables_dir, "dead_letters"), read_table(spark, tables_dir, "queue_messages"))
+
+
 def queue_delivery_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly messages, deliveries, redeliveries and first-delivery lag per queue."""
     deliveries = read_table(spark, tables_dir, "queue_messages").dropDuplicates(["message_id", "receive_count"])
@@ -448,6 +479,20 @@ FROM b WHERE source = 'svc.jobs' AND detail_type = 'Job State Change' AND json_v
   AND json_type(detail, '$.state') = 'VARCHAR' AND detail->>'$.state' IN ('SUCCEEDED', 'FAILED', 'TIMEOUT')
 """
 
+LANDING_FRESHNESS_SQL = f"""
+WITH crawls AS ({CRAWL_SUCCESS_DISPATCH_SQL}), ends AS ({JOB_STATE_ALERTS_SQL}), uploads AS (
+  SELECT DISTINCT ON (id) id AS event_id, detail->>'$.object.key' AS object_key, CAST(time AS TIMESTAMPTZ) AS uploaded_at
+  FROM bus_events WHERE source = 'svc.objects' AND detail_type = 'Object Created' AND json_valid(detail)
+    AND json_type(detail, '$.bucket.name') = 'VARCHAR' AND detail->>'$.bucket.name' = 'lake-landing-4f2a'
+    AND json_type(detail, '$.object.key') = 'VARCHAR' AND starts_with(detail->>'$.object.key', 'bronze/customers/')
+), crawled AS (
+  SELECT *, (SELECT min(event_time) FROM crawls WHERE event_time >= uploaded_at) AS crawled_at FROM uploads
+), processed AS (
+  SELECT *, (SELECT min(event_time) FROM ends WHERE state = 'SUCCEEDED' AND event_time >= crawled_at) AS processed_at FROM crawled
+)
+SELECT *, CAST(floor((epoch_us(processed_at) - epoch_us(uploaded_at)) / 1000000) AS BIGINT) AS wait_seconds FROM processed
+"""
+
 JOB_RUN_SUMMARY_SQL = _BUS_SQL + """, e AS (
   SELECT id, CAST(time AS TIMESTAMPTZ) AS t, detail->>'$.jobRunId' AS run, detail->>'$.jobName' AS job_name,
          detail->>'$.state' AS state,
@@ -480,6 +525,14 @@ SELECT crawler_name, day,
 FROM e GROUP BY ALL
 """
 
+DEAD_LETTER_REDRIVE_SQL = """
+WITH f AS (SELECT DISTINCT ON (message_id, receive_count) * FROM dead_letters),
+done AS (SELECT message_id, receive_count FROM queue_messages EXCEPT SELECT message_id, receive_count FROM dead_letters)
+SELECT message_id, arg_max(queue, receive_count) AS queue, count(*) AS failures, arg_max(failed_at, receive_count) AS last_failed_at,
+       arg_max(struct_pack(e := error), receive_count).e AS last_error, arg_max(original_body, receive_count) AS body
+FROM f WHERE message_id NOT IN (SELECT message_id FROM done) GROUP BY message_id
+"""
+
 ADMIT_MESSAGES_SQL = """
 SELECT message_id, receive_count, received_at,
   CASE WHEN octet_length(encode(body)) > 2048 THEN 'oversized'

@@ -30,6 +30,12 @@ def item_state_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.state_as_of(_changes(spark, tables_dir), ITEM_KEYS, "2026-04-15T00:00:00Z").select(*ITEM_COLUMNS)
 
 
+def item_restore_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The writes and deletes that bring the item table back to its state at 2026-04-15T00:00:00Z."""
+    attributes = [c for c in ITEM_COLUMNS if c not in (*ITEM_KEYS, "seq", "ts")]
+    return H.restore_plan(_changes(spark, tables_dir), ITEM_KEYS, attributes, "2026-04-15T00:00:00Z")
+
+
 def item_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct change with its new image and the previous change's image (old image)."""
     feed = H.change_feed(_changes(spark, tables_dir), ITEM_KEYS, ITEM_ATTRIBUTES)
@@ -117,6 +123,16 @@ SELECT pk, sk, seq, ts, status, amount, lsi1_sk, gsi1_pk, gsi1_sk, ttl FROM (
 ) WHERE rn = 1 AND op <> 'REMOVE'
 """
 
+ITEM_RESTORE_PLAN_SQL = f"""
+WITH past AS ({ITEM_STATE_AS_OF_SQL}), now AS ({ITEM_LATEST_STATE_SQL})
+SELECT coalesce(p.pk, n.pk) AS pk, coalesce(p.sk, n.sk) AS sk, CASE WHEN p.pk IS NULL THEN 'DELETE' ELSE 'PUT' END AS action,
+       p.status, p.amount, p.lsi1_sk, p.gsi1_pk, p.gsi1_sk, p.ttl
+FROM past p FULL JOIN now n ON p.pk = n.pk AND p.sk = n.sk
+WHERE p.pk IS NULL OR n.pk IS NULL
+   OR p.status IS DISTINCT FROM n.status OR p.amount IS DISTINCT FROM n.amount OR p.lsi1_sk IS DISTINCT FROM n.lsi1_sk
+   OR p.gsi1_pk IS DISTINCT FROM n.gsi1_pk OR p.gsi1_sk IS DISTINCT FROM n.gsi1_sk OR p.ttl IS DISTINCT FROM n.ttl
+"""
+
 ITEM_CHANGE_FEED_SQL = """
 WITH d AS (SELECT DISTINCT ON (seq) * FROM item_changes ORDER BY seq),
 i AS (SELECT *, CASE WHEN op <> 'REMOVE' THEN status END AS ns, CASE WHEN op <> 'REMOVE' THEN amount END AS na FROM d)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lakegate.operators import quality as Q
 from lakegate.operators.transforms import route
+from lakegate.plans.etl_jobs import parse_text_as
 from lakegate.session import run_folder
 from lakegate.sinks.writers import parquet_sink, report_sink
 from lakegate.sources.files import read_table
@@ -81,6 +82,35 @@ def customer_quality_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["gold"]).unionByName(spark.read.parquet(paths["quarantine"]))
 
 
+def customer_sales(customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every customer with the number of sales, their revenue, and the first and last sale.
+
+    Customers are one row per customerid. Sales rows that are equal in every column are one sale
+    landed twice. Sales are summed per customer before the join, so no task gathers a busy one's.
+    """
+    once = sales.dropDuplicates().where(F.col("customerid").isNotNull())
+    sold_at = parse_text_as(F.col("sale_ts"), "timestamp")
+    totals = once.groupBy("customerid").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.sum(parse_text_as(F.col("amount"), "decimal(18,2)")).alias("revenue"),
+        F.min(sold_at).alias("first_sold_at"),
+        F.max(sold_at).alias("last_sold_at"),
+    )
+    return customers.select("customerid", "customername", "country").join(totals, "customerid", "left").withColumns(
+        {"sales": F.coalesce("sales", F.lit(0)), "revenue": F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)")}
+    )
+
+
+def customer_sales_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gold customer table: customers that passed the quality check, with their sales."""
+    root = run_folder(spark, "customer_sales_gold")
+    customers = read_table(spark, tables_dir, "bronze_customers").select(*CUSTOMER_COLUMNS)
+    sales = read_table(spark, tables_dir, "bronze_sales")
+    paths = quality_split_pipeline(customers, customer_rules(), {"sales": sales}, f"{root}/quality")
+    parquet_sink(customer_sales(spark.read.parquet(paths["gold"]), sales), f"{root}/gold/customers")
+    return spark.read.parquet(f"{root}/gold/customers")
+
+
 # Reference result of the customer split, for DuckDB with the tables registered as views.
 CUSTOMER_QUALITY_SPLIT_SQL = """
 WITH dup AS (
@@ -104,6 +134,20 @@ FROM flags
 """
 
 
+CUSTOMER_SALES_GOLD_SQL = f"""
+WITH c AS ({CUSTOMER_QUALITY_SPLIT_SQL}), s AS (
+  SELECT customerid, CASE WHEN regexp_matches(amount, '^ *[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+) *$')
+                          THEN TRY_CAST(trim(amount, ' ') AS DECIMAL(18,2)) END AS amount,
+         CASE WHEN regexp_matches(sale_ts, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z?)?$')
+              THEN TRY_CAST(replace(replace(sale_ts, 'T', ' '), 'Z', '') || CASE WHEN length(sale_ts) = 10 THEN ' 00:00:00+00' ELSE '+00' END AS TIMESTAMPTZ) END AS sold_at
+  FROM (SELECT DISTINCT * FROM bronze_sales)
+)
+SELECT c.customerid, any_value(c.customername) AS customername, any_value(c.country) AS country, count(s.customerid) AS sales,
+       coalesce(sum(s.amount), 0) AS revenue, min(s.sold_at) AS first_sold_at, max(s.sold_at) AS last_sold_at
+FROM c LEFT JOIN s USING (customerid) WHERE c.quality_result = 'Passed' GROUP BY c.customerid
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # Single-rule queries
 # ---------------------------------------------------------------------------------------------

@@ -19,6 +19,8 @@ def any_tables(request):
         (EJ.sales_upload_workflow_trigger, EJ.SALES_UPLOAD_WORKFLOW_TRIGGER_SQL),
         (EJ.crawl_success_dispatch, EJ.CRAWL_SUCCESS_DISPATCH_SQL),
         (EJ.job_state_alerts, EJ.JOB_STATE_ALERTS_SQL),
+        (EJ.landing_freshness, EJ.LANDING_FRESHNESS_SQL),
+        (EJ.dead_letter_redrive, EJ.DEAD_LETTER_REDRIVE_SQL),
         (EJ.job_run_summary, EJ.JOB_RUN_SUMMARY_SQL),
         (EJ.crawl_change_summary, EJ.CRAWL_CHANGE_SUMMARY_SQL),
         (EJ.admit_messages, EJ.ADMIT_MESSAGES_SQL),

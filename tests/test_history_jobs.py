@@ -15,6 +15,7 @@ def any_tables(request):
     [
         (HJ.item_latest_state, HJ.ITEM_LATEST_STATE_SQL),
         (HJ.item_state_as_of, HJ.ITEM_STATE_AS_OF_SQL),
+        (HJ.item_restore_plan, HJ.ITEM_RESTORE_PLAN_SQL),
         (HJ.item_change_feed, HJ.ITEM_CHANGE_FEED_SQL),
         (HJ.item_index_projection, HJ.ITEM_INDEX_PROJECTION_SQL),
         (HJ.item_local_index, HJ.ITEM_LOCAL_INDEX_SQL),

@@ -15,6 +15,7 @@ def any_tables(request):
     "job, sql, columns",
     [
         (QJ.customer_quality_split, QJ.CUSTOMER_QUALITY_SPLIT_SQL, None),
+        (QJ.customer_sales_gold, QJ.CUSTOMER_SALES_GOLD_SQL, None),
         (QJ.rule_completeness, QJ.RULE_COMPLETENESS_SQL, ["rule", "outcome", "metric"]),
         (QJ.rule_custom_sql, QJ.RULE_CUSTOM_SQL_SQL, ["rule", "outcome", "metric"]),
         (QJ.rule_composite, QJ.RULE_COMPOSITE_SQL, None),
