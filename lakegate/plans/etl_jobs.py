@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -251,6 +252,15 @@ def crawl_landing(spark: SparkSession, root: str, folders: Sequence[str], databa
     return S.catalog_snapshot(spark, database)
 
 
+def typed_crawl_landing(spark: SparkSession, root: str, folders: Sequence[str], database: str, prefix: str = "bronze_") -> DataFrame:
+    """Register CSV folders under ``root`` as typed catalog tables and report their columns.
+
+    Types follow from all values, so mapping jobs can read numbers and times as such.
+    """
+    names = [S.crawl_table(spark, f"{root.rstrip('/')}/{folder}", database, f"{prefix}{folder}", typed=True) for folder in folders]
+    return reduce(DataFrame.union, [S.column_report(spark, name) for name in names])
+
+
 def bronze_to_silver_pipeline(
     spark: SparkSession,
     landing: str,

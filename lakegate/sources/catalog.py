@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakegate.sources.files import csv_infer_scan
+from lakegate.sources.files import csv_infer_scan, quoted
 
 SNAPSHOT_SCHEMA = "object_type STRING, table_name STRING, name STRING, type STRING"
 
@@ -23,13 +23,26 @@ def safe_identifier(name: str) -> str:
     return re.sub(r"[^0-9A-Za-z_]", "_", name).lower()
 
 
-def _quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def catalog_scan(spark: SparkSession, database: str, table: str) -> DataFrame:
     """Read a catalog table by name."""
-    return spark.table(f"{_quote(safe_identifier(database))}.{_quote(safe_identifier(table))}")
+    return spark.table(f"{quoted(safe_identifier(database))}.{quoted(safe_identifier(table))}")
+
+
+def column_report(spark: SparkSession, table: str) -> DataFrame:
+    """Every column of a catalog table with its position, type and number of non-null values."""
+    df, name = spark.table(table), table.split(".")[-1]
+    counts = df.agg(*[F.count(quoted(c)).alias(str(n)) for n, c in enumerate(df.columns)])
+    facts = [
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.lit(field.name).alias("column_name"),
+            F.lit(n + 1).alias("position"),
+            F.lit(field.dataType.simpleString().upper()).alias("data_type"),
+            F.col(str(n)).alias("filled"),
+        )
+        for n, field in enumerate(df.schema)
+    ]
+    return counts.select(F.inline(F.array(*facts)))
 
 
 def crawl_table(
@@ -44,7 +57,8 @@ def crawl_table(
     """Infer a folder's schema and partitions and register it as an external catalog table.
 
     CSV columns are registered as text (every value as landed), or with ``typed`` as the types
-    that all their values fit, which takes one pass over the files. Partition folders
+    that all their values have (:func:`~lakegate.sources.files.text_types`), which takes one pass
+    over the files. Partition folders
     (``key=value``) become text partition columns, and the partition list is refreshed from the
     folder. An existing table of the same name is re-registered with the new schema; its files
     are never touched. Returns the qualified table name.
@@ -55,20 +69,19 @@ def crawl_table(
     opts.update(options or {})
     # Schema probes read only the first line (single-line mode); the table keeps ``opts``.
     probe_opts = {**opts, "multiLine": "false"} if fmt == "csv" else opts
-    typed = typed or fmt != "csv"
-    probe = csv_infer_scan(spark, path) if typed and fmt == "csv" else spark.read.format(fmt).options(**probe_opts).load(path)
+    probe = spark.read.format(fmt).options(**probe_opts).load(path)
     partition_cols = _partition_columns(probe)
-    fields = []
-    for field in probe.schema.fields:
-        dtype = field.dataType if typed and field.name not in partition_cols else T.StringType()
-        fields.append(f"{_quote(field.name)} {dtype.simpleString()}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(db)}")
+    source = csv_infer_scan(spark, path) if typed and fmt == "csv" else probe
+    types = {field.name: field.dataType.simpleString() for field in source.schema}
+    types = {c: "string" if c in partition_cols else types.get(c, "string") for c in probe.columns}
+    fields = [f"{quoted(c)} {kind}" for c, kind in types.items()]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(db)}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     option_sql = ", ".join(f"'{k}' '{v}'" for k, v in opts.items())
     ddl = (
         f"CREATE TABLE {name} ({', '.join(fields)}) USING {fmt}"
         + (f" OPTIONS ({option_sql})" if option_sql else "")
-        + (f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_cols)})" if partition_cols else "")
+        + (f" PARTITIONED BY ({', '.join(quoted(c) for c in partition_cols)})" if partition_cols else "")
         + f" LOCATION '{path}'"
     )
     spark.sql(ddl)
@@ -105,7 +118,7 @@ def catalog_snapshot(spark: SparkSession, database: str) -> DataFrame:
                 if col.isPartition:
                     partition_cols.append(col.name)
             if partition_cols:
-                for part in spark.sql(f"SHOW PARTITIONS {_quote(db)}.{_quote(tbl.name)}").collect():
+                for part in spark.sql(f"SHOW PARTITIONS {quoted(db)}.{quoted(tbl.name)}").collect():
                     rows.append(("partition", tbl.name, part[0], None))
     return spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
 
@@ -147,8 +160,11 @@ def _widen(name: str, left: T.DataType, right: T.DataType) -> T.DataType:
         return left
     ls, rs = left.simpleString(), right.simpleString()
     if ls in _NUMERIC_RANK and rs in _NUMERIC_RANK:
-        # A float holds 24 bits, so whole numbers wider than that need a double.
-        if {"float"} < {ls, rs} and {ls, rs} & {"int", "bigint"}:
+        # A double holds whole numbers of 53 bits and a float of 24: no type holds every bigint
+        # and every fraction.
+        if "bigint" in (ls, rs) and {ls, rs} & {"float", "double"}:
+            raise ValueError(f"column {name!r} would lose digits of its bigint values as {rs if ls == 'bigint' else ls}")
+        if {ls, rs} == {"float", "int"}:
             return T.DoubleType()
         return left if _NUMERIC_RANK[ls] >= _NUMERIC_RANK[rs] else right
     if isinstance(left, T.DecimalType) and rs in _NUMERIC_RANK or isinstance(right, T.DecimalType) and ls in _NUMERIC_RANK:
@@ -203,6 +219,6 @@ def external_query(
 ) -> DataFrame:
     """Define an external table over ``location`` (no data copied) and run ``sql`` against it."""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quote(safe_identifier(table))} USING {fmt} LOCATION '{location}'"
+        f"CREATE TABLE IF NOT EXISTS {quoted(safe_identifier(table))} USING {fmt} LOCATION '{location}'"
     )
     return spark.sql(sql)

@@ -5,9 +5,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Types that a column of landed text can get, in the order tried, and the form of their values.
+TEXT_TYPES = {
+    "bigint": r"[+-]?[0-9]+",
+    "double": r"[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)|NaN",
+    "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "timestamp": r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?)?",
+}
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -50,15 +64,25 @@ def csv_scan(
     return reader.csv(_paths(paths))
 
 
-def csv_infer_scan(spark: SparkSession, path: str | Sequence[str], multiline: bool = True) -> DataFrame:
-    """Read CSV with a header and let Spark infer column types (one extra pass over the files)."""
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", True)
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .csv(_paths(path))
-    )
+def text_types(df: DataFrame) -> dict[str, str]:
+    """The narrowest of TEXT_TYPES that all values of each text column have, else ``string``.
+
+    Null and empty fields fit every type; a column of nothing else is ``string``. Spaces around a
+    number make it text. One aggregation tests every column for every type.
+    """
+    tests = []
+    for n, name in enumerate(df.columns):
+        value = F.nullif(F.col(quoted(name)), F.lit(""))
+        fits = lambda kind, form, value=value: F.when(value.isNotNull(), value.rlike(rf"\A({form})\z") & value.try_cast(kind).isNotNull())
+        tests += [F.bool_and(fits(kind, form)).alias(f"{n} {kind}") for kind, form in TEXT_TYPES.items()]
+    held = df.agg(*tests).first() if tests else {}
+    return {name: next((kind for kind in TEXT_TYPES if held[f"{n} {kind}"]), "string") for n, name in enumerate(df.columns)}
+
+
+def csv_infer_scan(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Read every CSV file under ``path`` with the types its values have (one extra pass over the files)."""
+    types = text_types(csv_scan(spark, path))
+    return csv_scan(spark, path, schema=", ".join(f"{quoted(name)} {kind}" for name, kind in types.items()))
 
 
 def parquet_scan(spark: SparkSession, paths: str | Sequence[str], recurse: bool = False) -> DataFrame:

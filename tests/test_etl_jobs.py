@@ -1,8 +1,11 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from lakegate.plans import etl_jobs as EJ
 from lakegate.sinks import tables as K
+from lakegate.sinks.writers import csv_sink
 from lakegate.sources import catalog as S
 from tests.oracle import assert_same
 
@@ -125,5 +128,34 @@ def test_typed_crawl_registers_inferred_types(spark, scratch):
         f"{scratch}/typed"
     )
     name = S.crawl_table(spark, f"{scratch}/typed", "typed_lake", "readings", typed=True)
-    assert dict(spark.table(name).dtypes) == {"n": "int", "v": "double", "t": "string", "day": "string"}
+    assert dict(spark.table(name).dtypes) == {"n": "bigint", "v": "double", "t": "string", "day": "string"}
     assert sorted(tuple(r) for r in spark.table(name).select("n", "v", "day").collect()) == [(1, 2.5, "x"), (2, 3.0, "y")]
+
+
+def test_types_follow_from_all_values(spark, scratch):
+    # Made-up columns: each name says which type its values should get.
+    columns = {
+        "bigint": ["+5", "-9223372036854775808", "", None],
+        "double": ["1", "-.5e-3", "NaN", "Infinity"],
+        "double_wide": ["9223372036854775808", "1", None, None],
+        "date": ["2024-02-29", None, "", "0999-12-31"],
+        "string_date": ["2023-02-29", "2023-02-28", None, None],
+        "timestamp": ["2024-02-29", "2024-02-29T23:59:59.123456789Z", "2024-01-01 00:00:00", None],
+        "string_hour": ["2024-02-29T24:00:00", None, None, None],
+        "string_spaces": ["1", " 2", "3", "4"],
+        "string_line": ["1\n", "2", None, None],
+        "string_word": ["1d", "2", "3", "4"],
+        "string_empty": [None, "", None, ""],
+    }
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"`{c}` string" for c in columns))
+    csv_sink(df.repartition(3), f"{scratch}/landed/odd")
+    report = EJ.typed_crawl_landing(spark, f"{scratch}/landed", ["odd"], f"types_{os.path.basename(scratch).replace('-', '_')}").collect()
+    assert [(r.table_name, r.column_name, r.position) for r in report] == [("bronze_odd", c, n + 1) for n, c in enumerate(columns)]
+    assert [r.data_type for r in report] == [c.split("_")[0].upper() for c in columns]
+    assert [r.filled for r in report] == [sum(bool(v) for v in values) for values in columns.values()]
+
+
+def test_whole_numbers_never_lose_digits(spark):
+    whole, real = spark.createDataFrame([(2**53 + 1,)], "n bigint"), spark.createDataFrame([(0.5,)], "n double")
+    with pytest.raises(ValueError, match="lose digits"):
+        S.combine_schemas([whole, real])
