@@ -26,42 +26,9 @@ from lakegate.functions.text import decode_object_key
 # Object-store notifications
 # ---------------------------------------------------------------------------------------------
 
-NOTIFICATION_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "Records",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("eventVersion", T.StringType()),
-                        T.StructField("eventSource", T.StringType()),
-                        T.StructField("eventTime", T.StringType()),
-                        T.StructField("eventName", T.StringType()),
-                        T.StructField(
-                            "s3",
-                            T.StructType(
-                                [
-                                    T.StructField("bucket", T.StructType([T.StructField("name", T.StringType())])),
-                                    T.StructField(
-                                        "object",
-                                        T.StructType(
-                                            [
-                                                T.StructField("key", T.StringType()),
-                                                T.StructField("size", T.LongType()),
-                                                T.StructField("eTag", T.StringType()),
-                                                T.StructField("sequencer", T.StringType()),
-                                            ]
-                                        ),
-                                    ),
-                                ]
-                            ),
-                        ),
-                    ]
-                )
-            ),
-        )
-    ]
-)
+# Fields of a notification record that jobs read; a record can have others.
+RECORD_SCHEMA = """eventName STRING, eventTime STRING,
+    s3 STRUCT<bucket: STRUCT<name: STRING>, object: STRUCT<key: STRING, size: BIGINT, eTag: STRING, sequencer: STRING>>"""
 
 
 def flatten_notifications(df: DataFrame, body: str = "body", keep: Sequence[str] = ("message_id",)) -> DataFrame:
@@ -69,24 +36,22 @@ def flatten_notifications(df: DataFrame, body: str = "body", keep: Sequence[str]
 
     Columns: ``keep``, ``record_index`` (0-based), ``event_name``, ``event_time``, ``bucket``,
     ``raw_key`` (as in the record, URL-encoded), ``object_key`` (decoded: ``+`` to space,
-    then ``%XX`` as UTF-8), ``size`` and ``record`` (all its fields). Bodies that are not JSON as
-    a whole, test events without ``Records`` and empty ``Records`` give no rows.
+    then ``%XX`` as UTF-8) and ``record``, a VARIANT with every field that the notification gave.
+    Bodies that are not JSON as a whole, test events without ``Records`` and empty ``Records`` give
+    no rows.
     """
-    # The flag behind the body is only read when nothing else follows the body's own value.
-    framed = F.concat(F.lit('{"body":'), F.col(body), F.lit(',"whole":true}'))
-    schema = T.StructType([T.StructField("body", NOTIFICATION_SCHEMA), T.StructField("whole", T.BooleanType())])
-    records = bind(F.from_json(framed, schema), lambda n: F.when(n["whole"], n["body"]["Records"]))
-    exploded = df.select(*keep, F.posexplode(records).alias("record_index", "r"))
+    records = bind(parse_json_object(F.col(body)), lambda v: F.try_variant_get(v, F.lit("$.Records"), "array<variant>"))
+    exploded = df.select(*keep, F.posexplode(records).alias("record_index", "record"))
+    text = lambda path: F.try_variant_get("record", F.lit(path), "string")
     return exploded.select(
         *keep,
         F.col("record_index").cast("int").alias("record_index"),
-        F.col("r.eventName").alias("event_name"),
-        F.col("r.eventTime").alias("event_time"),
-        F.col("r.s3.bucket.name").alias("bucket"),
-        F.col("r.s3.object.key").alias("raw_key"),
-        decode_object_key(F.col("r.s3.object.key")).alias("object_key"),
-        F.col("r.s3.object.size").alias("size"),
-        F.col("r").alias("record"),
+        text("$.eventName").alias("event_name"),
+        text("$.eventTime").alias("event_time"),
+        text("$.s3.bucket.name").alias("bucket"),
+        text("$.s3.object.key").alias("raw_key"),
+        decode_object_key(text("$.s3.object.key")).alias("object_key"),
+        "record",
     )
 
 

@@ -34,7 +34,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -240,10 +240,10 @@ class ColumnExists(Rule):
         return f"ColumnExists {_q(self.column)}"
 
     def metric(self, tag, ctx):
-        return F.lit(1.0 if self.column in ctx.columns else 0.0)
+        return F.lit(0.0 if _absent([self.column], ctx.columns) else 1.0)
 
     def reason(self, ctx) -> str | None:
-        return None if self.column in ctx.columns else f"column {self.column!r} does not exist"
+        return None if not _absent([self.column], ctx.columns) else f"column {self.column!r} does not exist"
 
 
 @dataclass
@@ -577,8 +577,14 @@ class Evaluation:
     base_columns: list[str]
 
 
+def _absent(names: Sequence[str], columns: Sequence[str]) -> list[str]:
+    """Those of ``names`` that no column has, in any case, as Spark resolves them."""
+    known = {c.lower() for c in columns}
+    return [name for name in names if name.lower() not in known]
+
+
 def _missing(rule: Rule, columns: Sequence[str]) -> list[str]:
-    return [c for c in rule.columns() if c not in columns]
+    return _absent(rule.columns(), columns)
 
 
 def check_sources(rules: Sequence[Rule], sources: Mapping[str, DataFrame] | None) -> None:
@@ -957,6 +963,53 @@ def rules_frame(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
     return spark.createDataFrame(rows, "column_name STRING, rule STRING")
 
 
+RULE_KINDS = {
+    kind.__name__: kind
+    for kind in (
+        RowCount, ColumnCount, ColumnExists, CustomSql, Completeness, IsComplete, IsUnique, IsPrimaryKey,
+        ColumnLength, IsNonNegative, IsContainedIn, ReferentialIntegrity, Composite,
+    )
+}
+RULESET_SCHEMA = "position INT, rule STRING, settings STRING, ruleset STRING"
+
+
+def _settings(value):
+    """A rule or condition as plain values: its fields, and its kind under ``kind``."""
+    if isinstance(value, (Rule, Condition)):
+        return {"kind": type(value).__name__, **{f.name: _settings(getattr(value, f.name)) for f in fields(value)}}
+    return [_settings(v) for v in value] if isinstance(value, (list, tuple)) else value
+
+
+def _from_settings(value):
+    if isinstance(value, dict):
+        kind = {**RULE_KINDS, "Condition": Condition}[value["kind"]]
+        return kind(**{name: _from_settings(v) for name, v in value.items() if name != "kind"})
+    return [_from_settings(v) for v in value] if isinstance(value, list) else value
+
+
+def store_ruleset(spark: SparkSession, folder: str, name: str, rules: Sequence[Rule]) -> None:
+    """Keep ``rules`` under ``name`` in the folder of rulesets, in place of an earlier one of that name."""
+    rows = [(n, rule.text, json.dumps(_settings(rule)), name) for n, rule in enumerate(rules)]
+    (
+        spark.createDataFrame(rows, RULESET_SCHEMA)
+        .coalesce(1)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ruleset")
+        .parquet(folder)
+    )
+
+
+def load_ruleset(spark: SparkSession, folder: str, name: str) -> list[Rule]:
+    """The rules stored under ``name``, in their order; raises ``ValueError`` for an unknown name."""
+    stored = spark.read.schema(RULESET_SCHEMA).parquet(folder)
+    rows = stored.where(F.col("ruleset") == name).orderBy("position").collect()
+    if not rows:
+        known = sorted(r.ruleset for r in stored.select("ruleset").distinct().collect())
+        raise ValueError(f"unknown ruleset {name!r}; known: {known}")
+    return [_from_settings(json.loads(r.settings)) for r in rows]
+
+
 def results_trend(results: DataFrame) -> DataFrame:
     """Pass rate of each rule per context and UTC day, beside its rate on the latest earlier day.
 

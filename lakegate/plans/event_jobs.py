@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lakegate.functions.json import json_string
 from lakegate.functions.text import parse_integer_text
@@ -15,6 +16,7 @@ from lakegate.operators.timeline import with_following
 from lakegate.session import run_folder
 from lakegate.sinks.writers import parquet_sink
 from lakegate.sources.files import read_table
+from lakegate.streaming.topics import append_to_parquet
 
 LANDING_BUCKET = "lake-landing-4f2a"
 
@@ -63,17 +65,22 @@ def route_object_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 FANOUT_POLICIES = {"uploads-subscriber": {"filter-by": ["this-filter-value"]}}
 
 
-def fanout_pipeline(notifications: DataFrame, metadata: DataFrame, policies=FANOUT_POLICIES) -> DataFrame:
-    """Upload notifications to enriched, filtered and unwrapped subscriber messages.
+def fanout_messages(notifications: DataFrame, metadata: DataFrame, policies=FANOUT_POLICIES) -> DataFrame:
+    """Upload notifications, as a table or a stream, to the messages that subscribers get.
 
-    Records are flattened, enriched with the latest object metadata (a left join), published
-    whole as JSON text with String-typed attributes, filtered per subscription and unwrapped.
+    Records are flattened, enriched with the latest object metadata (a left join), published whole
+    as JSON text with String-typed attributes, and filtered per subscription. Returns message_id,
+    record_index, Message, MessageAttributes and subscription.
     """
     records = E.flatten_notifications(notifications).where(F.col("event_name").startswith("ObjectCreated:"))
     enriched = E.enrich_metadata(records, metadata)
     published = E.wrap_envelopes(enriched.select("message_id", "record_index", "record", "attributes"), F.col("record"), F.col("attributes"))
-    delivered = E.filter_subscriptions(published.select("message_id", "record_index", "Message", "MessageAttributes"), policies)
-    unwrapped = E.unwrap_envelopes(delivered, message_schema=records.schema["record"].dataType)
+    return E.filter_subscriptions(published.select("message_id", "record_index", "Message", "MessageAttributes"), policies)
+
+
+def fanout_pipeline(notifications: DataFrame, metadata: DataFrame, policies=FANOUT_POLICIES) -> DataFrame:
+    """The subscriber messages of :func:`fanout_messages`, unwrapped."""
+    unwrapped = E.unwrap_envelopes(fanout_messages(notifications, metadata, policies), message_schema=E.RECORD_SCHEMA)
     attrs = F.col("attributes")
     return unwrapped.select(
         "message_id",
@@ -88,6 +95,33 @@ def fanout_pipeline(notifications: DataFrame, metadata: DataFrame, policies=FANO
     )
 
 
+def fanout_stream(notifications: DataFrame, metadata: DataFrame, queue: str, checkpoint: str, policies=FANOUT_POLICIES) -> StreamingQuery:
+    """Deliver the messages of a notification stream to the folder ``queue``, each record once.
+
+    ``metadata`` is a fixed table, read again for every batch. The file sink's log and the
+    checkpoint make a restart continue after the last whole batch, without delivering it again.
+    """
+    return append_to_parquet(fanout_messages(notifications, metadata, policies), queue, checkpoint)
+
+
+def queued_uploads(messages: DataFrame) -> DataFrame:
+    """The upload that each message of a subscriber's queue tells of."""
+    unwrapped = E.unwrap_envelopes(messages, message_schema=E.RECORD_SCHEMA)
+    stored = F.col("body.s3.object")
+    return unwrapped.select(
+        "message_id",
+        "record_index",
+        F.col("body.s3.bucket.name").alias("bucket"),
+        stored["key"].alias("object_key"),
+        F.col("body.eventName").alias("event_name"),
+        E.parse_event_time(F.col("body.eventTime")).alias("event_time"),
+        stored["size"].alias("size"),
+        stored["eTag"].alias("etag"),
+        stored["sequencer"].alias("sequencer"),
+        F.try_element_at("attributes", F.lit("owner")).alias("owner"),
+    )
+
+
 def upload_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Object-created records turned into enriched messages, filtered for the upload subscriber and unwrapped."""
     return fanout_pipeline(read_table(spark, tables_dir, "object_notifications"), read_table(spark, tables_dir, "object_metadata"))

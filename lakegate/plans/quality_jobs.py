@@ -19,7 +19,8 @@ from lakegate.operators.transforms import route
 from lakegate.plans.etl_jobs import parse_text_as
 from lakegate.session import run_folder
 from lakegate.sinks.writers import parquet_sink, report_sink
-from lakegate.sources.files import read_table
+from lakegate.sources.catalog import combine_schemas
+from lakegate.sources.files import csv_scan, parquet_scan, read_table
 
 CUSTOMER_COLUMNS = ["customerid", "customername", "email", "country", "signup_date", "source_file", "landed_at"]
 
@@ -313,6 +314,27 @@ def recheck_ruleset(
     return result.select("rule", "outcome", "metric")
 
 
+CUSTOMER_RULESET = "customer-data-quality-ruleset"
+
+
+def stored_customer_rules() -> list[Q.Rule]:
+    """What every landed customer file has to meet; column names match in any case."""
+    exist = [Q.ColumnExists(column=c) for c in ("CUSTOMERID", "CUSTOMERNAME", "EMAIL")]
+    return [Q.ColumnCount(cond=Q.gt(0)), *exist, Q.IsComplete(column="CUSTOMERID"), Q.IsUnique(keys=["CUSTOMERID"]), Q.IsComplete(column="EMAIL")]
+
+
+def landed_customers(spark: SparkSession, parquet_folder: str, csv_folder: str) -> DataFrame:
+    """Customers landed as Parquet and as CSV, as one table; empty text is null in both."""
+    older, newer = parquet_scan(spark, parquet_folder), csv_scan(spark, csv_folder)
+    both = combine_schemas([older, newer])
+    return both.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in both.columns])
+
+
+def evaluate_stored_ruleset(df: DataFrame, rulesets: str, name: str, results_path: str, run_id: str | None = None) -> DataFrame:
+    """Load the ruleset called ``name``, evaluate it on ``df``, and publish and return the outcomes."""
+    return recheck_ruleset(df, Q.load_ruleset(df.sparkSession, rulesets, name), results_path, name, run_id)
+
+
 # ---------------------------------------------------------------------------------------------
 # Verification with severities
 # ---------------------------------------------------------------------------------------------

@@ -128,3 +128,19 @@ def test_flagship_evaluation_plan_has_no_python(spark, tables):
     for df in (Q.row_verdicts(ev), ev.outcomes):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_rulesets_are_kept_by_name(spark, scratch):
+    every = [
+        *QJ.customer_rules(), *QJ.stored_customer_rules(), Q.CustomSql(sql="SELECT 1", cond=Q.ge(1)), Q.IsNonNegative(column="n"),
+        Q.IsContainedIn(column="n", values=["a", 'b"']), Q.Completeness(column="n", cond=Q.between(0.1, 0.9, inclusive=True)),
+        Q.Composite(op="OR", method="ROW", rules=[Q.IsComplete(column="n"), Q.ColumnLength(column="n", cond=Q.le(3))]),
+    ]
+    Q.store_ruleset(spark, f"{scratch}/rules", "every", every[:3])
+    Q.store_ruleset(spark, f"{scratch}/rules", "007", every[:1])
+    Q.store_ruleset(spark, f"{scratch}/rules", "every", every)
+    loaded = Q.load_ruleset(spark.newSession(), f"{scratch}/rules", "every")
+    assert [(type(r), r.text, r.label) for r in loaded] == [(type(r), r.text, r.label) for r in every]
+    assert loaded == every and Q.load_ruleset(spark, f"{scratch}/rules", "007") == every[:1]
+    with pytest.raises(ValueError, match="unknown ruleset 'other'; known: .*007.*every"):
+        Q.load_ruleset(spark, f"{scratch}/rules", "other")

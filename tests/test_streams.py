@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from lakegate.plans.event_jobs import fanout_stream, queued_uploads
 from lakegate.sinks.tables import create_typed_table
 from lakegate.streaming.audit import rate_breach_stream
 from lakegate.streaming.ingest import auto_copy
@@ -52,3 +53,20 @@ def test_auto_copy_tells_files_of_one_name_apart(spark, scratch):
     auto_copy(spark, table, f"{scratch}/landing/*", 2, f"{scratch}/checkpoint", f"{scratch}/rejects").awaitTermination()
     assert sorted((r.id, r.name) for r in spark.table(table).collect()) == [(1, "Ann"), (2, "Bo")]
     assert [r.file.endswith("/south/a.csv") for r in spark.read.parquet(f"{scratch}/rejects").collect()] == [True]
+
+
+def test_fanout_stream_publishes_whole_records_once(spark, scratch):
+    # Made-up notifications whose records hold a field that no job knows.
+    body = lambda key: '{"Records":[{"eventName":"ObjectCreated:Put","awsRegion":{"x":[1,2.5]},"s3":{"bucket":{"name":"b"},"object":{"key":"%s","size":7}}}]}' % key
+    meta = spark.createDataFrame([("b", f"k {n}", {"filter-by": "this-filter-value", "owner": "o"}) for n in range(4)], "bucket string, object_key string, metadata map<string,string>")
+    meta = meta.withColumn("fetched_at", F.current_timestamp())
+    for run in range(2):
+        rows = [(f"m{n}", body(f"k+{n}")) for n in (2 * run, 2 * run + 1)]
+        land(spark.createDataFrame(rows, "message_id string, body string"), f"{scratch}/notes", run)
+        notes = spark.readStream.schema("message_id string, body string").parquet(f"{scratch}/notes")
+        for _ in range(2):  # a restart without new files delivers nothing
+            fanout_stream(notes, meta, f"{scratch}/queue", f"{scratch}/checkpoint").awaitTermination()
+    queue = spark.read.parquet(f"{scratch}/queue")
+    assert sorted(r.message_id for r in queue.collect()) == ["m0", "m1", "m2", "m3"]
+    assert all(json.loads(r.Message) == json.loads(body(f"k+{r.message_id[1]}"))["Records"][0] for r in queue.collect())
+    assert {(r.object_key, r.size, r.event_time, r.owner) for r in queued_uploads(queue).collect()} == {(f"k+{n}", 7, None, "o") for n in range(4)}

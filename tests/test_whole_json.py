@@ -25,7 +25,7 @@ def test_logs_and_notifications_with_trailing_text_give_no_rows(spark):
     assert [(r.log_id, r.status) for r in L.access_log_table(logs).collect()] == [(4, 200)]
     record = '{"Records":[{"eventName":"ObjectCreated:Put","s3":{"bucket":{"name":"b"},"object":{"key":"a+b","size":3}}}]}'
     bodies = spark.createDataFrame([("1", record), ("2", record + " x"), ("3", record + "}"), ("4", None)], "message_id string, body string")
-    assert [(r.message_id, r.object_key, r.record.s3.object.key) for r in E.flatten_notifications(bodies).collect()] == [("1", "a b", "a+b")]
+    assert [(r.message_id, r.object_key, r.record.toPython()["s3"]["object"]["key"]) for r in E.flatten_notifications(bodies).collect()] == [("1", "a b", "a+b")]
 
 
 def test_bus_filters_reach_the_scan_and_messages_are_parsed_once(spark, tables):
