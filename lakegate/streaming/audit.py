@@ -13,70 +13,66 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from lakegate.operators.logs import PLAN_RATES, access_log_table, breaches_from_counts
 from lakegate.streaming.runtime import start_with_state_partitions
 
-OPEN_LINES = "log_id ARRAY<STRING>, second ARRAY<LONG>, on_route ARRAY<BOOLEAN>"
-SLOTS = 8  # groups that share the seconds of one key
+BUCKETS = 64  # groups of (key, second) that share one call into Python
 BUCKET_COUNTS = "api_key STRING, second LONG, key_requests LONG, route_requests LONG"
+OPEN_SECONDS = "api_key ARRAY<STRING>, second ARRAY<LONG>, key_requests ARRAY<LONG>, route_requests ARRAY<LONG>"
 
 
-def bucket_counts(requests: DataFrame, lateness_minutes: int, route_method: str, route_path: str) -> DataFrame:
-    """On-time requests per key and second, each bucket emitted once.
+def bucket_counts(requests: DataFrame, lateness_minutes: int, route_method: str, route_path: str, buckets: int = BUCKETS) -> DataFrame:
+    """On-time requests per key and second, each second emitted once.
 
     The watermark follows ``ingested_at``, which the log service stamps, so a client or gateway
-    clock that runs ahead cannot close the buckets of others. It trails by the lateness bound, so
-    lines may be read out of order by as much. A bucket closes when the watermark has passed its
-    end by the lateness bound. Until then its lines are kept by ``log_id``, so a redelivered one
-    counts once.
+    clock that runs ahead cannot close the seconds of others. It trails by the lateness bound, so
+    lines may be read out of order by as much. A second closes when the watermark has passed its
+    end by the lateness bound. On-time copies of a line come within that bound of each other, and
+    the later ones are dropped before counting. State holds two counts per key and open second, dealt
+    into ``buckets`` by both, so a busy key spreads over all of them; a bucket's part is read and
+    written whole, so choose more buckets for more keys.
     """
     on_time = F.col("ingested_at") <= F.col("request_time") + F.make_interval(mins=F.lit(lateness_minutes))
+    second = F.unix_seconds("request_time")
     # The filter depends on ingested_at, which keeps it above the watermark: lines without a key
     # or a request time must move the watermark too.
-    keyed = (
+    once = (
         requests.withWatermark("ingested_at", f"{lateness_minutes * 60 + 1} seconds")
         .withColumn("api_key", F.when(on_time, F.col("api_key")))
         .where(F.col("api_key").isNotNull())
-        .select(
-            "api_key",
-            F.unix_seconds("request_time").alias("second"),
-            F.pmod(F.unix_seconds("request_time"), F.lit(SLOTS)).alias("slot"),
-            F.col("log_id").cast("string").alias("log_id"),
-            "ingested_at",
-            F.coalesce((F.col("http_method") == route_method) & (F.col("resource_path") == route_path), F.lit(False)).alias("on_route"),
-        )
+        .dropDuplicatesWithinWatermark(["log_id"])
+    )
+    keyed = once.select(
+        F.pmod(F.xxhash64("api_key", second), F.lit(buckets)).alias("bucket"),
+        "api_key",
+        second.alias("second"),
+        "ingested_at",
+        F.lit(1).cast("long").alias("key_requests"),
+        F.coalesce((F.col("http_method") == route_method) & (F.col("resource_path") == route_path), F.lit(False)).cast("long").alias("route_requests"),
     )
+    columns = ["api_key", "second", "key_requests", "route_requests"]
 
-    def closes(second: int) -> int:
+    def closes(second):
         return (second + 1 + lateness_minutes * 60) * 1000
 
     def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         watermark = state.getCurrentWatermarkMs()
-        lines = {i: (int(second), bool(routed)) for i, second, routed in zip(*state.get)} if state.exists else {}
-        for batch in batches:
-            for log_id, second, routed in zip(batch["log_id"], batch["second"], batch["on_route"]):
-                if closes(int(second)) >= watermark:
-                    lines.setdefault(log_id, (int(second), bool(routed)))
-        still_open, closed = {}, {}
-        for log_id, (second, routed) in lines.items():
-            if closes(second) >= watermark:
-                still_open[log_id] = (second, routed)
-            else:
-                total = closed.setdefault(second, [0, 0])
-                total[0] += 1
-                total[1] += routed
-        if still_open:
-            seconds, routes = zip(*still_open.values())
-            state.update((list(still_open), list(seconds), list(routes)))
-            state.setTimeoutTimestamp(closes(min(seconds)))
+        parts = [batch.loc[closes(batch["second"]) >= watermark, columns] for batch in batches]
+        if state.exists:
+            parts.append(pd.DataFrame(dict(zip(columns, state.get))))
+        parts = [part for part in parts if len(part)]
+        if not parts:
+            return
+        totals = pd.concat(parts).groupby(columns[:2], as_index=False).sum()
+        done = closes(totals["second"]) < watermark
+        still_open = totals[~done]
+        if len(still_open):
+            state.update(tuple(still_open[c].tolist() for c in columns))
+            state.setTimeoutTimestamp(closes(int(still_open["second"].min())))
         elif state.exists:
             state.remove()
-        if closed:
-            rows = [(key[0], second, *total) for second, total in closed.items()]
-            yield pd.DataFrame(rows, columns=["api_key", "second", "key_requests", "route_requests"])
-
-    return (
-        keyed.groupBy("api_key", "slot")
-        .applyInPandasWithState(count, BUCKET_COUNTS, OPEN_LINES, "append", GroupStateTimeout.EventTimeTimeout)
-        .select("api_key", F.timestamp_seconds("second").alias("bucket_start"), "key_requests", "route_requests")
-    )
+        if done.any():
+            yield totals[done]
+
+    counts = keyed.groupBy("bucket").applyInPandasWithState(count, BUCKET_COUNTS, OPEN_SECONDS, "append", GroupStateTimeout.EventTimeTimeout)
+    return counts.select("api_key", F.timestamp_seconds("second").alias("bucket_start"), "key_requests", "route_requests")
 
 
 def rate_breach_stream(

@@ -1,4 +1,4 @@
-"""Starting streaming queries with a chosen number of state partitions."""
+"""Starting streaming queries with a chosen state store and number of state partitions."""
 
 from __future__ import annotations
 
@@ -7,23 +7,28 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def start_with_state_partitions(
     spark: SparkSession, state_partitions: int | None, start: Callable[[], StreamingQuery]
 ) -> StreamingQuery:
-    """Run ``start`` with ``spark.sql.shuffle.partitions`` set to ``state_partitions``.
+    """Run ``start`` with the RocksDB state store and ``state_partitions`` shuffle partitions.
 
-    A stateful query fixes its number of state partitions when it first starts and keeps it
-    in the checkpoint, so this only sizes new queries; restarts keep their recorded count.
-    ``None`` leaves the session's setting alone.
+    A stateful query fixes both when it first starts and keeps them in the checkpoint, so this
+    only affects new queries; restarts keep what is recorded. RocksDB holds state on the executors'
+    disks, so it can outgrow their memory. ``None`` leaves the session's number of partitions alone.
     """
-    if state_partitions is None:
-        return start()
-    previous = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    chosen = {STATE_STORE: ROCKSDB}
+    if state_partitions is not None:
+        chosen[SHUFFLE_PARTITIONS] = str(state_partitions)
+    before = {key: spark.conf.get(key, None) for key in chosen}
+    for key, value in chosen.items():
+        spark.conf.set(key, value)
     try:
         return start()
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, previous)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,8 @@ from lakegate.plans.event_jobs import fanout_stream, queued_uploads
 from lakegate.sinks.tables import create_typed_table
 from lakegate.streaming.audit import rate_breach_stream
 from lakegate.streaming.ingest import auto_copy
+from lakegate.streaming.queues import archive_messages
+from lakegate.streaming.topics import append_to_parquet
 
 LOGS = "log_id long, log_group string, log_stream string, ts timestamp, ingested_at timestamp, message string"
 
@@ -70,3 +73,21 @@ def test_fanout_stream_publishes_whole_records_once(spark, scratch):
     assert sorted(r.message_id for r in queue.collect()) == ["m0", "m1", "m2", "m3"]
     assert all(json.loads(r.Message) == json.loads(body(f"k+{r.message_id[1]}"))["Records"][0] for r in queue.collect())
     assert {(r.object_key, r.size, r.event_time, r.owner) for r in queued_uploads(queue).collect()} == {(f"k+{n}", 7, None, "o") for n in range(4)}
+
+
+def test_archive_state_expires_by_the_time_of_reading(spark, scratch):
+    # Made-up messages; the horizon is one second, so entries of the first run are swept in the last.
+    def run(n, rows):
+        df = spark.createDataFrame(rows, "message_id string, body string, received_at string")
+        land(df.withColumn("received_at", F.to_timestamp("received_at")), f"{scratch}/queue", n)
+        stream = spark.readStream.schema("message_id string, body string, received_at timestamp").parquet(f"{scratch}/queue")
+        append_to_parquet(archive_messages(stream, horizon_seconds=1, buckets=2), f"{scratch}/archive", f"{scratch}/checkpoint", state_partitions=2).awaitTermination()
+        return sorted((r.message_id, r.body) for r in spark.read.parquet(f"{scratch}/archive").collect())
+
+    at = "2026-03-01 00:00:0"
+    assert run(0, [("a", "", at + "1"), ("a", "again", at + "2"), ("b", "x", at + "1")]) == [("a", ""), ("b", "x")]
+    assert run(1, [("a", "soon", at + "1.5"), ("a", "later", at + "4")]) == [("a", ""), ("a", "later"), ("b", "x")]
+    time.sleep(1.5)
+    run(2, [("c", "y", at + "5")])
+    held = spark.read.format("statestore").option("stateVarName", "archived").load(f"{scratch}/checkpoint")
+    assert {r[0] for r in held.select("user_map_key.message_id" if "user_map_key" in held.columns else F.explode(F.map_keys("map_value"))["message_id"]).collect()} == {"c"}
