@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -19,9 +20,9 @@ def start_with_state_partitions(
 
     A stateful query fixes both when it first starts and keeps them in the checkpoint, so this
     only affects new queries; restarts keep what is recorded. RocksDB holds state on the executors'
-    disks, so it can outgrow their memory. ``None`` leaves the session's number of partitions alone.
+    disks, so it can outgrow their memory, and a batch uploads only its changes. ``None`` leaves the session's number of partitions alone.
     """
-    chosen = {STATE_STORE: ROCKSDB}
+    chosen = {STATE_STORE: ROCKSDB, CHANGELOG: "true"}
     if state_partitions is not None:
         chosen[SHUFFLE_PARTITIONS] = str(state_partitions)
     before = {key: spark.conf.get(key, None) for key in chosen}
