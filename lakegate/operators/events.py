@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from lakegate.functions.json import bind, json_kind, json_string, parse_json_object
 from lakegate.functions.text import decode_object_key
+from lakegate.sources.inventory import stored_files
 
 # ---------------------------------------------------------------------------------------------
 # Object-store notifications
@@ -477,7 +478,7 @@ def fetch_objects(requests: DataFrame, objects: DataFrame, suffix: str = " works
 
 def store_scan(spark, root: str, bucket: str) -> DataFrame:
     """Objects under ``root`` as ``bucket, object_key, content`` (keys relative to ``root``)."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    files = stored_files(spark, root)
     local = root.startswith("file:") or "://" not in root
     base = root[len("file:"):] if root.startswith("file:") else root
     prefix = base.rstrip("/") + "/"

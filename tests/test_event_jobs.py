@@ -163,3 +163,13 @@ def test_unwrap_undoes_wrap(spark, tables):
 def test_plans_have_no_python_evaluation(spark, tables, job):
     plan = job(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_tasks_of_a_store_scan_do_not_grow_with_its_objects(spark, tmp_path):
+    for i in range(1000):
+        (tmp_path / f"{i}.txt").write_text(f"text {i}")
+    held = E.store_scan(spark, f"file:{tmp_path}", "b")
+    assert held.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    requests = spark.createDataFrame([("b", f"{i}.txt") for i in range(1001)], "bucket string, object string")
+    answers = {r.object_key: r.result for r in E.fetch_objects(requests, held, "!").collect()}
+    assert answers == {f"{i}.txt": f"text {i}!" if i < 1000 else None for i in range(1001)}
